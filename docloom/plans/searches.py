@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from docloom.functions import text
 from docloom.operators import postings as P
 from docloom.operators import query as Q
+from docloom.operators import export_pages
 from docloom.operators import search as S
 from docloom.operators.ranking import global_rank
-from docloom.sources.tables import TEXT_FIELDS, user_docs
+from docloom.sources.tables import TEXT_FIELDS, new_run_dir, user_docs
 
 # The reference's boolean search: must age 22, must_not name 张三, should sex 男.
 REFERENCE_BOOL = Q.Bool(must=[Q.Match("age", 22)], must_not=[Q.Match("name", "张三")], should=[Q.Match("sex", "男")])
@@ -224,9 +225,20 @@ def field_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.select("field", "docs", "tokens", "avgdl", "max_dl")
 
 
-def deep_page_rows(spark: SparkSession, data_dir: str, query: str = "王") -> DataFrame:
-    """Every hit of a name query with its BM25 score, in rank order, numbered 1..N."""
+# The hot query walked by the deep export, and its page size.
+DEEP_QUERY = "王"
+DEEP_PAGE_SIZE = 1000
+
+
+def deep_page_rows(spark: SparkSession, data_dir: str, query: str = DEEP_QUERY) -> DataFrame:
+    """Every hit of a name query with its BM25 score (6 places), numbered 1..N in rank order."""
     r = S.search(user_docs(spark, data_dir), Q.Match("name", query))
-    ranked = global_rank(r.matched.select("_id", "_score"), S.score_order())
-    return ranked
+    return global_rank(r.matched.select("_id", "_score"), S.score_order())
+
+
+def deep_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every hit of 王 on name in rank order, pages of 1,000 written step by step with a cursor."""
+    run = new_run_dir(spark, "deep_page_export")
+    out = export_pages.export(deep_page_rows(spark, data_dir), f"{run}/export", page_size=DEEP_PAGE_SIZE)
+    return out.select(F.col("rank").cast("bigint"), "page", "_id", "_score")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _buckets(spark: SparkSession, buckets: int | None) -> int:
@@ -49,6 +50,17 @@ def drop_table(spark: SparkSession, name: str) -> DataFrame:
     )
 
 
+def ddl_type(dt: T.DataType) -> str:
+    """Spark SQL DDL name of a type: STRING, BIGINT, ARRAY<STRING>, STRUCT<a: INT>, ..."""
+    if isinstance(dt, T.ArrayType):
+        return f"ARRAY<{ddl_type(dt.elementType)}>"
+    if isinstance(dt, T.MapType):
+        return f"MAP<{ddl_type(dt.keyType)}, {ddl_type(dt.valueType)}>"
+    if isinstance(dt, T.StructType):
+        return "STRUCT<" + ", ".join(f"{f.name}: {ddl_type(f.dataType)}" for f in dt.fields) + ">"
+    return dt.simpleString().upper()
+
+
 def describe(df: DataFrame) -> DataFrame:
     """One row per column: ``field, type`` (SQL DDL), ``position``, ``populated`` (non-null rows), ``total``.
 
@@ -58,7 +70,7 @@ def describe(df: DataFrame) -> DataFrame:
     cols = df.columns
     counts = df.agg(F.count("*").alias("__total"), *[F.count(F.col(c)).alias(f"__n{i}") for i, c in enumerate(cols)])
     entries = ", ".join(
-        f"'{c.replace(chr(39), chr(39) * 2)}', '{df.schema[c].dataType.sql}', {i + 1}, __n{i}" for i, c in enumerate(cols)
+        f"'{c.replace(chr(39), chr(39) * 2)}', '{ddl_type(df.schema[c].dataType)}', {i + 1}, __n{i}" for i, c in enumerate(cols)
     )
     out = counts.selectExpr(f"stack({len(cols)}, {entries}) as (field, type, position, populated)", "__total as total")
     return out.select(
