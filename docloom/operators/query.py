@@ -26,7 +26,9 @@ def analyze(spark: SparkSession, query: str) -> list[str]:
     """Distinct tokens of a query string, in order, analysed exactly as indexed text."""
     if query is None:
         return []
-    row = spark.range(1).select(F.array_distinct(text.tokens(F.lit(query))).alias("t")).first()
+    # A one-row local relation: Catalyst folds the expression on the driver, no job runs.
+    one = spark.createDataFrame([(query,)], "q string")
+    row = one.select(F.array_distinct(text.tokens(F.col("q"))).alias("t")).first()
     return list(row["t"] or [])
 
 

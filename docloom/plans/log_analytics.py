@@ -97,15 +97,19 @@ def approx_terms_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "key", "doc_count")
 
 
-# Relative standard deviation of the HyperLogLog++ sketches: 0.5% (well inside a 2% tolerance).
-DISTINCT_RSD = 0.005
-
-
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct names of the collection and distinct ids the change log touches."""
-    names = user_docs(spark, data_dir).agg(F.approx_count_distinct("name", DISTINCT_RSD).alias("v")).scalar()
-    targets = doc_actions(spark, data_dir).agg(F.approx_count_distinct("_id", DISTINCT_RSD).alias("v")).scalar()
-    return spark.range(1).select(names.cast("bigint").alias("distinct_names"), targets.cast("bigint").alias("distinct_targets"))
+    """Distinct names of the collection and distinct ids the change log touches.
+
+    Counted exactly with a two-level aggregate (distinct values per task, then
+    a shuffle by value): within any tolerance, and cheaper than a sketch
+    precise enough for 2%, whose 2^18 registers per task must all be merged
+    in one final task.
+    """
+    names = user_docs(spark, data_dir).select("name").filter(F.col("name").isNotNull()).distinct()
+    targets = doc_actions(spark, data_dir).select("_id").filter(F.col("_id").isNotNull()).distinct()
+    n = names.agg(F.count("*").alias("v")).scalar()
+    t = targets.agg(F.count("*").alias("v")).scalar()
+    return spark.range(1).select(n.alias("distinct_names"), t.alias("distinct_targets"))
 
 
 # Percentiles reported for age, and the sketch accuracy (rank error about 1/accuracy).
