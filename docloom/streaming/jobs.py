@@ -75,6 +75,22 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 # ---- change log -> collection ------------------------------------------------------------
 
 
+def _ids_in_use(base: DataFrame, batch: DataFrame, prev: DataFrame | None) -> DataFrame:
+    """Ids a generated id must avoid: stored ids and every id a client sent so far.
+
+    Ids this job generated itself are left out, so a redelivered copy of an
+    id-less action gets the same id again.
+    """
+    taken = base.select("_id").unionByName(batch.select("_id").filter(F.col("_id").isNotNull()))
+    if prev is not None:
+        taken = taken.unionByName(prev.filter(~F.col("generated")).select(F.col("target").alias("_id")))
+    return taken
+
+
+def _generated_flags(actions: DataFrame) -> DataFrame:
+    return actions.groupBy("target").agg(F.max(F.col("_id").isNull()).alias("generated"))
+
+
 def replay_stream(
     spark: SparkSession,
     actions_path: str,
@@ -96,17 +112,18 @@ def replay_stream(
     def batch(df: DataFrame, epoch: int) -> None:
         prev_path = V.latest_before(spark, state_root, epoch)
         prev = spark.read.parquet(prev_path) if prev_path else None
-        taken = base.select("_id").unionByName(df.select("_id").filter(F.col("_id").isNotNull()))
-        if prev is not None:
-            taken = taken.unionByName(prev.select(F.col("target").alias("_id")))
-        acts = R.with_targets(df, taken)
-        summ = R.summarize(acts.filter("valid"), fields)
+        taken = _ids_in_use(base, df, prev)
+        acts = R.with_targets(df, taken).filter("valid")
+        summ = R.summarize(acts, fields).join(_generated_flags(acts), "target")
         if prev is not None:
             summ = summ.unionByName(prev).groupBy("target").agg(
-                F.max("reset").alias("reset"), *[F.max(f"set_{f}").alias(f"set_{f}") for f in fields]
+                F.max("reset").alias("reset"),
+                *[F.max(f"set_{f}").alias(f"set_{f}") for f in fields],
+                F.max("generated").alias("generated"),
             )
         state_path = V.write_version(summ, state_root, epoch)
-        V.write_version(R.apply_summaries(base, spark.read.parquet(state_path), fields), coll_root, epoch)
+        state = spark.read.parquet(state_path).drop("generated")
+        V.write_version(R.apply_summaries(base, state, fields), coll_root, epoch)
 
     _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
     path = V.latest(spark, coll_root)
@@ -140,16 +157,16 @@ def ingest_stream(
         prev_path = V.latest_before(spark, state_root, epoch)
         prev = spark.read.parquet(prev_path) if prev_path else None
         ok = parsed.filter("accepted")
-        taken = base.select("_id").unionByName(df.select("_id").filter(F.col("_id").isNotNull()))
-        if prev is not None:
-            taken = taken.unionByName(prev.select(F.col("target").alias("_id")))
+        taken = _ids_in_use(base, df, prev)
         gen = I.auto_ids(ok, taken).withColumnRenamed("_id", "_gen")
         ok = ok.join(gen, "line_id", "left").withColumn("target", F.coalesce(F.col("_id"), F.col("_gen")))
-        summ = ok.groupBy("target").agg(F.max(F.struct("line_id", *fields)).alias("w"))
+        summ = ok.groupBy("target").agg(
+            F.max(F.struct("line_id", *fields)).alias("w"), F.max(F.col("_id").isNull()).alias("generated")
+        )
         if prev is not None:
-            summ = summ.unionByName(prev).groupBy("target").agg(F.max("w").alias("w"))
+            summ = summ.unionByName(prev).groupBy("target").agg(F.max("w").alias("w"), F.max("generated").alias("generated"))
         state_path = V.write_version(summ, state_root, epoch)
-        state = spark.read.parquet(state_path)
+        state = spark.read.parquet(state_path).drop("generated")
         j = base.join(state.withColumnRenamed("target", "_id"), "_id", "full_outer")
         written = F.col("w").isNotNull()
         coll = j.select("_id", *[F.when(written, F.col("w")[f]).otherwise(F.col(f)).alias(f) for f in fields])
