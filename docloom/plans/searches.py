@@ -20,10 +20,10 @@ from docloom.operators import search as S
 from docloom.operators.ranking import global_rank
 from docloom.sources.tables import TEXT_FIELDS, new_run_dir, user_docs
 
-# The reference's boolean search: must age 22, must_not name 张三, should sex 男.
-REFERENCE_BOOL = Q.Bool(must=[Q.Match("age", 22)], must_not=[Q.Match("name", "张三")], should=[Q.Match("sex", "男")])
-# The reference's list for the numeric terms filter.
-REFERENCE_AGES = [24, 22, 18]
+# Boolean search of the user collection: must age 22, must_not name 张三, should sex 男.
+AGE22_BOOL = Q.Bool(must=[Q.Match("age", 22)], must_not=[Q.Match("name", "张三")], should=[Q.Match("sex", "男")])
+# Ages of the numeric terms filter.
+AGE_LIST = [24, 22, 18]
 RELEVANCE_QUERY = "that data café"
 
 
@@ -38,7 +38,7 @@ def match_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terms_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose age is any of 24, 22, 18 (pushed to the Parquet scan as an IN filter)."""
-    r = S.search(user_docs(spark, data_dir), Q.Terms("age", REFERENCE_AGES), round_scores=None)
+    r = S.search(user_docs(spark, data_dir), Q.Terms("age", AGE_LIST), round_scores=None)
     return _hits(r, "_id", "age", "_score")
 
 
@@ -92,14 +92,14 @@ def _with_total(hits: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def bool_search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference's boolean search, ranked by relevance: the default top ten with the total."""
-    r = S.search(user_docs(spark, data_dir), REFERENCE_BOOL)
+    """Must age 22, must_not name 张三, should sex 男, ranked by relevance: the default top ten with the total."""
+    r = S.search(user_docs(spark, data_dir), AGE22_BOOL)
     return _with_total(r.hits, r.summary).select("rank", "_id", "_score", "total")
 
 
 def hit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total hits and best score of the reference's boolean search, over every match."""
-    return S.search(user_docs(spark, data_dir), REFERENCE_BOOL).summary
+    """Total hits and best score of the age-22 boolean search (see ``AGE22_BOOL``), over every match."""
+    return S.search(user_docs(spark, data_dir), AGE22_BOOL).summary
 
 
 def fuzzy_search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = user_docs(spark, data_dir)
     pages = []
     for number, start in ((1, 0), (2, 5)):
-        r = S.search(docs, Q.Terms("age", REFERENCE_AGES), sort=[S.SortField("age")], from_=start, size=5)
+        r = S.search(docs, Q.Terms("age", AGE_LIST), sort=[S.SortField("age")], from_=start, size=5)
         pages.append(r.hits.select(F.lit(number).alias("page"), "rank", "_id", "age"))
     return pages[0].unionByName(pages[1])
 

@@ -1,8 +1,8 @@
 """Search, scoring, paging and aggregation on small collections built here.
 
-The users are the ones a search tutorial indexes: ids 1001 to 1006 with
-Chinese names and ages. ``users4`` is the state after its bulk changes;
-``users6`` also holds the two documents that its last patches aim at.
+Small user collections: ids 1001 to 1006 with Chinese names and ages.
+``users4`` is the state after a mixed bulk request; ``users6`` also holds the
+two documents that the request's last patches aim at.
 """
 
 import pytest
@@ -39,7 +39,7 @@ def test_match_all_and_terms_paging(spark):
     assert r.summary.first()["max_score"] is None
 
 
-def test_reference_bool_query(spark):
+def test_bool_must_mustnot_should(spark):
     q = Q.Bool(must=[Q.Match("age", 22)], must_not=[Q.Match("name", "张三")], should=[Q.Match("sex", "男")])
     r = S.search(users(spark, USERS4), q)
     rows = r.hits.collect()

@@ -64,7 +64,7 @@ def base_df(spark, base):
     return spark.createDataFrame([(k, *[v[f] for f in FIELDS]) for k, v in base.items()], COLLECTION_SCHEMA)
 
 
-# The tutorial's mixed bulk request on top of the collection holding only 1001.
+# A mixed bulk request on top of a collection holding only 1001.
 MIXED = [
     (1, "delete", "1002", None, None),
     (2, "delete", "1003", None, None),
@@ -78,7 +78,7 @@ MIXED = [
 ]
 
 
-def test_reference_bulk_mixed(spark):
+def test_mixed_bulk_request(spark):
     base = {"1001": dict(zip(FIELDS, doc("张三", 18)))}
     rep = R.replay_report(base_df(spark, base), actions(spark, MIXED))
     got = {r["seq"]: r["result"] for r in rep.collect()}
