@@ -62,8 +62,12 @@ class Clause:
         raise NotImplementedError
 
 
-def _field_stats(docs: DataFrame, field_name: str, terms: list[str]) -> Column:
-    """Scalar subquery: rows with tokens, total tokens and df of each term for one field."""
+def _field_stats(docs: DataFrame, field_name: str, terms: list[str]) -> dict:
+    """Rows with tokens, total tokens and the df of each term for one field: one aggregate row.
+
+    The row is fetched once and its numbers become literals of the scoring
+    expression, so the scan is not repeated for every place a statistic is used.
+    """
     tk = text.tokens(F.col(field_name))
     scan = docs.select(tk.alias("tk")).select("tk", text.token_count(F.col("tk")).alias("dl"))
     parts = [
@@ -71,16 +75,22 @@ def _field_stats(docs: DataFrame, field_name: str, terms: list[str]) -> Column:
         F.coalesce(F.sum("dl"), F.lit(0)).alias("total"),
     ]
     parts += [F.count_if(F.array_contains("tk", t)).alias(f"df{i}") for i, t in enumerate(terms)]
-    return scan.agg(F.struct(*parts).alias("s")).scalar()
+    row = scan.agg(*parts).first()
+    n, total = int(row["n"]), int(row["total"])
+    return {"n": n, "avgdl": (total / n) if n else 1.0, "df": [int(row[f"df{i}"]) for i in range(len(terms))]}
 
 
-def bm25_terms_score(tk: Column, stats: Column, terms: list[str]) -> Column:
+def bm25_terms_score(tk: Column, stats: dict, terms: list[str], weights: list[float] | None = None) -> Column:
+    """Sum over ``terms`` of (weight x) BM25 in the field whose tokens are ``tk``."""
     dl = text.token_count(tk)
-    avgdl = F.try_divide(stats["total"].cast("double"), stats["n"].cast("double"))
+    n, avgdl = F.lit(float(stats["n"])), F.lit(float(stats["avgdl"]))
     parts = []
     for i, t in enumerate(terms):
         tf = text.term_frequency(tk, t)
-        parts.append(F.when(tf > 0, text.bm25(tf, dl, stats[f"df{i}"], stats["n"], avgdl)).otherwise(F.lit(0.0)))
+        w = text.bm25(tf, dl, F.lit(float(stats["df"][i])), n, avgdl)
+        if weights is not None:
+            w = F.lit(weights[i]) * w
+        parts.append(F.when(tf > 0, w).otherwise(F.lit(0.0)))
     return reduce(lambda a, b: a + b, parts, F.lit(0.0))
 
 
@@ -212,15 +222,8 @@ class Fuzzy(Clause):
         sims = [float(r["sim"]) for r in kept]
         tk = text.tokens(F.col(self.field))
         stats = _field_stats(docs, self.field, terms)
-        dl = text.token_count(tk)
-        avgdl = F.try_divide(stats["total"].cast("double"), stats["n"].cast("double"))
-        parts = []
-        for i, t in enumerate(terms):
-            tf = text.term_frequency(tk, t)
-            w = F.lit(sims[i]) * text.bm25(tf, dl, stats[f"df{i}"], stats["n"], avgdl)
-            parts.append(F.when(tf > 0, w).otherwise(F.lit(0.0)))
+        score = bm25_terms_score(tk, stats, terms, sims)
         arr = F.array(*[F.lit(t) for t in terms])
-        score = reduce(lambda a, b: a + b, parts, F.lit(0.0))
         return Compiled(F.arrays_overlap(tk, arr), score, {self.field: arr})
 
 
