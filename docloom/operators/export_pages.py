@@ -50,6 +50,12 @@ def export(
     os.makedirs(local_dir, exist_ok=True)
     cursor_path = os.path.join(local_dir, "_cursor.json")
     cursor = _read_cursor(cursor_path)
+    # The ranking is written once, in rank order, so each step's rank filter is
+    # answered from Parquet min/max statistics instead of scanning every row.
+    ranked_path = f"{out_dir}/ranked"
+    if not os.path.exists(os.path.join(local_dir, "ranked", "_SUCCESS")):
+        ranked.write.mode("overwrite").parquet(ranked_path)
+    ranked = spark.read.parquet(ranked_path)
     total = ranked.count()
     steps = 0
     step_rows = page_size * pages_per_step

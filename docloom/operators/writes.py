@@ -72,7 +72,8 @@ def update_first(base: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFr
 
 def delete_named(base: DataFrame, actions: DataFrame) -> DataFrame:
     """The collection without every id some ``delete`` action names."""
-    ids = actions.filter((F.col("op") == "delete") & F.col("_id").isNotNull()).select("_id")
+    # Distinct first (deduplicated on the map side), so a hot id is one key of the anti join.
+    ids = actions.filter((F.col("op") == "delete") & F.col("_id").isNotNull()).select("_id").distinct()
     return base.join(ids, "_id", "left_anti")
 
 
@@ -92,17 +93,15 @@ def bulk_delete(base: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFra
     Returns (collection, report of ``seq, _id, result``).
     """
     d = actions.filter((F.col("op") == "delete") & F.col("_id").isNotNull()).select("seq", "_id").dropDuplicates(["seq"])
-    first = d.groupBy("_id").agg(F.min("seq").alias("first_seq"))
+    # The first delete of each id (a partial aggregate), joined back on the unique seq,
+    # so a hot id never becomes a hot join key.
+    first = d.groupBy("_id").agg(F.min("seq").alias("seq"))
     stored = base.select("_id", F.lit(True).alias("_stored"))
-    rep = d.join(first, "_id").join(stored, "_id", "left")
-    report = rep.select(
-        "seq",
-        "_id",
-        F.when((F.col("seq") == F.col("first_seq")) & F.col("_stored").isNotNull(), "deleted")
-        .otherwise("not_found")
-        .alias("result"),
+    deleted = first.join(stored, "_id").select("seq", F.lit("deleted").alias("result"))
+    report = d.join(deleted, "seq", "left").select(
+        "seq", "_id", F.coalesce(F.col("result"), F.lit("not_found")).alias("result")
     )
-    return base.join(d.select("_id"), "_id", "left_anti"), report
+    return base.join(first.select("_id"), "_id", "left_anti"), report
 
 
 def diff(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -146,15 +146,15 @@ def load(base: DataFrame, parsed: DataFrame, taken: DataFrame) -> tuple[DataFram
     j = stored.join(latest.withColumnRenamed("target", "_id"), "_id", "full_outer")
     written = F.col("w").isNotNull()
     coll = j.select("_id", *[F.when(written, F.col("w")[f]).otherwise(F.col(f)).alias(f) for f in fields])
-    firsts = latest.select(F.col("target").alias("_id"), "first_line").join(
-        base.select("_id", F.lit(True).alias("_stored")), "_id", "left"
+    # The first line of an id that is not stored creates it; joined back on the unique
+    # line_id, so an id sent many times never becomes a hot join key.
+    created = (
+        latest.select(F.col("target").alias("_id"), F.col("first_line").alias("line_id"))
+        .join(base.select("_id"), "_id", "left_anti")
+        .select("line_id", F.lit("created").alias("result"))
     )
-    outcome_ok = ok.select("line_id", F.col("target").alias("_id")).join(firsts, "_id").select(
-        "line_id",
-        "_id",
-        F.when(F.col("_stored").isNull() & (F.col("line_id") == F.col("first_line")), "created")
-        .otherwise("updated")
-        .alias("result"),
+    outcome_ok = ok.select("line_id", F.col("target").alias("_id")).join(created, "line_id", "left").select(
+        "line_id", "_id", F.coalesce(F.col("result"), F.lit("updated")).alias("result")
     )
     outcome_bad = parsed.filter(~F.col("accepted")).select("line_id", "_id", F.lit("rejected").alias("result"))
     return coll, outcome_ok.unionByName(outcome_bad)
