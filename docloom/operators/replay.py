@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.operators.ids import assign_ids
+from docloom.sources.tables import materialize
 
 VALID_OPS = ("index", "update", "delete")
 # Sequence number that orders the stored document before every action.
@@ -92,7 +93,7 @@ def _merge_aggs(fields: list[str], reset: str = "reset") -> list[Column]:
     return [F.max(reset).alias("reset")] + [F.max(f"set_{f}").alias(f"set_{f}") for f in fields]
 
 
-def materialize(fields: list[str], reset: Column, sets: dict[str, Column]) -> list[Column]:
+def field_values(fields: list[str], reset: Column, sets: dict[str, Column]) -> list[Column]:
     """Field values of a summary (valid only where ``reset.alive``)."""
     return [F.when(sets[f]["seq"] > reset["seq"], sets[f]["v"]).otherwise(reset[f]).alias(f) for f in fields]
 
@@ -111,7 +112,7 @@ def apply_summaries(base: DataFrame, summaries: DataFrame, fields: list[str]) ->
     reset = F.greatest(F.col("base_reset"), F.col("reset"))
     sets = {f: F.col(f"set_{f}") for f in fields}
     j = j.withColumn("_r", reset)
-    return j.filter(F.col("_r.alive")).select("_id", *materialize(fields, F.col("_r"), sets))
+    return j.filter(F.col("_r.alive")).select("_id", *field_values(fields, F.col("_r"), sets))
 
 
 def final_state(base: DataFrame, actions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
@@ -136,7 +137,8 @@ def replay_report(
     and invalid.
     """
     fields = doc_fields(base)
-    a = with_targets(actions.dropDuplicates(["seq"]), taken)
+    # Deduplicated actions with their targets feed four branches below: compute them once.
+    a = materialize(with_targets(actions.dropDuplicates(["seq"]), taken), "replay-actions")
     valid = a.filter("valid")
     bounds = valid.agg(
         F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).alias("b")
@@ -173,7 +175,7 @@ def replay_report(
     for f in fields:
         x = x.withColumn(f"_bs_{f}", F.greatest(F.col(f"s0_{f}"), F.max(f"set_{f}").over(inner)))
     alive = F.coalesce(F.col("_br.alive"), F.lit(False))
-    before = materialize(fields, F.col("_br"), {f: F.col(f"_bs_{f}") for f in fields})
+    before = field_values(fields, F.col("_br"), {f: F.col(f"_bs_{f}") for f in fields})
     sets = F.coalesce(F.col("set_fields"), F.array().cast("array<string>"))
     changed = reduce(
         lambda acc, fb: acc | (F.array_contains(sets, fb[0]) & ~fb[1].eqNullSafe(F.col("doc")[fb[0]])),

@@ -76,3 +76,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at the shared root if nothing did."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/docloom/rdd-checkpoints")
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of the shared root and return it read back.
+
+    For an intermediate result that several branches of a plan read: it is
+    computed once, and a lost executor re-reads the files instead of
+    recomputing the lineage.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
