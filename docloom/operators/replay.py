@@ -115,10 +115,18 @@ def apply_summaries(base: DataFrame, summaries: DataFrame, fields: list[str]) ->
     return j.filter(F.col("_r.alive")).select("_id", *field_values(fields, F.col("_r"), sets))
 
 
-def final_state(base: DataFrame, actions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """The collection after every valid action, applied per id in ``seq`` order."""
+def prepare_actions(actions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """One row per action (distinct ``seq``) with ``valid`` and ``target``, written once and read back."""
+    return materialize(with_targets(actions.dropDuplicates(["seq"]), taken), "replay-actions")
+
+
+def final_state(base: DataFrame, actions: DataFrame, taken: DataFrame | None = None, prepared: bool = False) -> DataFrame:
+    """The collection after every valid action, applied per id in ``seq`` order.
+
+    ``prepared`` marks actions that already went through ``prepare_actions``.
+    """
     fields = doc_fields(base)
-    a = with_targets(actions, taken)
+    a = actions if prepared else with_targets(actions, taken)
     summaries = summarize(a.filter("valid"), fields)
     return apply_summaries(base, summaries, fields)
 
@@ -128,6 +136,7 @@ def replay_report(
     actions: DataFrame,
     taken: DataFrame | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    prepared: bool = False,
 ) -> DataFrame:
     """One row per action (distinct ``seq``): ``seq, batch_id, ts, op, _id, result, failed``.
 
@@ -137,8 +146,8 @@ def replay_report(
     and invalid.
     """
     fields = doc_fields(base)
-    # Deduplicated actions with their targets feed four branches below: compute them once.
-    a = materialize(with_targets(actions.dropDuplicates(["seq"]), taken), "replay-actions")
+    # Deduplicated actions with their targets feed four branches below: computed once.
+    a = actions if prepared else prepare_actions(actions, taken)
     valid = a.filter("valid")
     bounds = valid.agg(
         F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).alias("b")

@@ -103,8 +103,11 @@ def replay_outcomes(spark: SparkSession, data_dir: str, chunk_rows: int = R.DEFA
 def bulk_replay_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole log, write the new collection and the per-action report; return the report."""
     run = new_run_dir(spark, "bulk_replay_apply")
-    publish(bulk_mixed(spark, data_dir), f"{run}/collection")
-    report = write_rows(replay_outcomes(spark, data_dir), f"{run}/report")
+    base, log = user_docs(spark, data_dir), doc_actions(spark, data_dir)
+    # The collection and the report share one prepared copy of the actions.
+    actions = R.prepare_actions(log, ids_in_use(base, log))
+    publish(R.final_state(base, actions, prepared=True), f"{run}/collection")
+    report = write_rows(R.replay_report(base, actions, prepared=True), f"{run}/report")
     return report.select("seq", "op", "_id", "result", "failed")
 
 
