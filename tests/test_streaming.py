@@ -90,3 +90,19 @@ def test_windowed_counts_survive_restart(spark, odd):
     once = log.dropDuplicates(["seq"]).groupBy(F.window("ts", "1 hour"), "op").agg(F.count("*").alias("actions"))
     expected = once.select("window.start", "window.end", "op", "actions").collect()
     assert_same_rows(got, expected)
+
+
+def test_search_volume_windows_survive_restart(spark, odd):
+    reqs = spark.read.parquet(f"{odd}/search_requests.parquet")
+    work = tempfile.mkdtemp(prefix="volume-stream-")
+    src = split(reqs, work, 3, F.col("query_id"))
+    out = os.path.join(work, "out")
+    with pytest.raises(J.StopAfterBatches):
+        J.search_volume_windowed(spark, src, out, files_per_batch=1, max_batches=2)
+    got = J.search_volume_windowed(spark, src, out, files_per_batch=1).collect()
+    empty = F.col("q").isNull() | (F.trim(F.col("q")) == "")
+    batch = reqs.groupBy(F.window("ts", "10 minutes"), "field", "mode").agg(
+        F.count("*").alias("requests"), F.count_if(empty).alias("empty_q")
+    )
+    expected = batch.select("window.start", "window.end", "field", "mode", "requests", "empty_q").collect()
+    assert_same_rows(got, expected)
