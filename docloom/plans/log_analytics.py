@@ -126,3 +126,29 @@ def approx_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = qs.select(F.posexplode(F.coalesce(F.col("q"), F.array_repeat(F.lit(None).cast("bigint"), len(PERCENTS)))).alias("i", "age"))
     pct = F.array(*[F.lit(float(p)) for p in PERCENTS])
     return out.select(F.element_at(pct, F.col("i") + 1).alias("percent"), F.col("age").cast("double").alias("age"))
+
+
+def repeated_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 distinct searches sent most often, with their exact hit totals, to decide what to cache.
+
+    A search is its field, mode, analysed query and integer age bounds, so
+    case and spacing variants of one match query count together.
+    """
+    bs = _run(spark, data_dir)
+    sent = bs.prepared.filter(F.col("sig").isNotNull()).groupBy("sig").agg(
+        F.count("*").alias("requests"),
+        F.min_by(F.struct("field", "mode", "q", "lo", "hi"), F.col("query_id")).alias("first"),
+    )
+    j = sent.join(bs.summary, "sig", "left")
+    order = [F.col("requests").desc(), F.col("first.field").asc(), F.col("first.mode").asc(), F.col("first.q").asc(), F.col("sig.h1").asc()]
+    top = j.orderBy(*order).limit(20)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        F.col("first.field").alias("field"),
+        F.col("first.mode").alias("mode"),
+        F.col("first.q").alias("q"),
+        F.col("first.lo").alias("age_from"),
+        F.col("first.hi").alias("age_to"),
+        "requests",
+        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
+    )

@@ -61,3 +61,18 @@ def test_json_export_round_trip(spark, data_root):
     for _id, *vals in rows:
         want = {k: v for k, v in zip(("name", "age", "sex", "bio", "tags"), vals) if v is not None}
         assert got[_id] == want
+
+
+def test_repeated_searches(spark, data_root):
+    d = folder(data_root)
+    rows = L.repeated_searches(spark, d).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [r["requests"] for r in rows] == sorted((r["requests"] for r in rows), reverse=True)
+    expected = brute_force(d)
+    reqs = duckdb.sql(
+        f"select query_id, field, mode, q from '{d}/search_requests.parquet' where age_from is null and age_to is null"
+    ).fetchall()
+    totals = {(f, m, q): expected[qid][0] for qid, f, m, q in reqs}
+    for r in rows:
+        if r["age_from"] is None and r["age_to"] is None and r["mode"] != "match":
+            assert r["total"] == totals[(r["field"], r["mode"], r["q"])]
