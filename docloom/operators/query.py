@@ -2,9 +2,10 @@
 
 A clause never collects documents. Text scoring needs statistics of the whole
 collection (rows with tokens, total length and per-term document
-frequencies); they come from one aggregate over the collection, attached as a
-scalar subquery, so the whole search is one lazy plan: scan, filter and score
-in a single stage, plus a one-row aggregate that Spark runs first.
+frequencies); they come from one aggregate over the collection whose single
+row is fetched once and inlined as literals, so the search itself is a scan,
+filter and score in a single stage. A fuzzy clause likewise fetches its at
+most 50 expansion terms once.
 """
 
 from __future__ import annotations
