@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORDS = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose tokens a task remembers, and characters of text encoded at a time.
 REMEMBERED, AT_A_TIME = 600_000, 1_000_000
 
@@ -52,7 +52,7 @@ class Tokenizer:
         self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(merges)}
         self.longest = max(map(len, self.ids))
         self.special = {text: (i,) for text, i in special.items()}
-        self.pattern = regex.compile("|".join([*map(regex.escape, special), WORDS]) if special else WORDS)
+        self.pattern = regex.compile(WORDS)
         self.splits = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.words: dict[str, tuple[int, ...]] = dict(self.special)
         self.pairs: dict[int, bool] = {}
