@@ -194,6 +194,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return with_set.union(numbered.filter(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group of linked documents, the smallest doc_id stays.
+
+    Rows without a doc_id stay.
+    """
+    found = similar_documents(docs, words, percent).filter("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+
+
 def _link(cells: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """(set, root): links that connect the sets of each cell."""
     sizes = cells.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))

@@ -97,18 +97,36 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model:
     return Model(learnt["number"][~constant].to_numpy(), learnt["weight"][~constant].to_numpy(), float(learnt["weight"][constant].sum()))
 
 
+def _scores(texts: pa.Array, constant: float, weights: np.ndarray) -> np.ndarray:
+    sums = np.full(len(texts), constant)
+    for i, text in enumerate(texts.cast(pa.binary())):
+        at = features(text.as_py() or b"")
+        sums[i] += weights[np.unique(at[weights[at] != 0])].sum()
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and ``score`` (0 to 1, higher is more toxic) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.numbers, model.weights, model.constant))
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        constant, weights = shared.value.constant, shared.value.dense()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(*shared.value)
+        weights = model.dense()
         for batch in batches:
-            sums = np.full(batch.num_rows, constant)
-            for i, text in enumerate(batch["text"].cast(pa.binary())):
-                at = features(text.as_py() or b"")
-                sums[i] += weights[np.unique(at[weights[at] != 0])].sum()
-            yield pa.record_batch([batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["doc_id", "score"])
+            yield pa.record_batch([batch["doc_id"], pa.array(_scores(batch["text"], model.constant, weights))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score_batches, f"doc_id {kind}, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+
+
+def accepted(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.numbers, model.weights, model.constant))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(*shared.value)
+        weights = model.dense()
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], model.constant, weights) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
