@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 
 WORDS = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose tokens a task remembers, and characters of text encoded at a time.
-REMEMBERED, AT_A_TIME = 600_000, 1_000_000
+REMEMBERED, AT_A_TIME = 1_500_000, 1_000_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -132,6 +133,12 @@ class Tokenizer:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """A worker's tokenizer, which remembers words from one task to the next."""
+    return Tokenizer(definition)
+
+
 def _definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -142,7 +149,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(_definition(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -159,7 +166,7 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import sha256
 
-        tokenizer = Tokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         decimal = {i: str(i) for i in tokenizer.texts}
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []

@@ -61,7 +61,8 @@ def _texts(batch: pa.RecordBatch, size: int = 256) -> Iterator[tuple[pa.RecordBa
 
 def _shared_by_documents(rows: DataFrame, at_least: str) -> DataFrame:
     """doc_id and its ``hashes`` that several documents have; ``at_least`` filters by ``first`` and ``last``."""
-    dealt = rows.repartition("hash")
+    # Both uses of the dealt rows need the same filter, or Spark deals them out twice.
+    dealt = rows.filter("hash is not null and doc_id is not null").repartition("hash")
     span = dealt.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     return dealt.join(span, "hash").filter(at_least).groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
 
