@@ -66,8 +66,9 @@ class Meeting:
         n = len(hashes)
         level = int(np.searchsorted(self.bounds, n, side="right")) - 1
         found = [self._keys_at(hashes, level)]
-        if level and n * self.percent <= (self.bounds[level] - 1) * 100:
-            found.append(self._keys_at(hashes, level - 1))
+        while level and n * self.percent <= (self.bounds[level] - 1) * 100:  # a smaller partner may be on a lower level
+            level -= 1
+            found.append(self._keys_at(hashes, level))
         return np.concatenate(found)
 
     def _keys_at(self, hashes: np.ndarray, level: int) -> np.ndarray:
