@@ -27,9 +27,7 @@ def analyze(spark: SparkSession, query: str) -> list[str]:
     """Distinct tokens of a query string, in order, analysed exactly as indexed text."""
     if query is None:
         return []
-    # A one-row local relation: Catalyst folds the expression on the driver, no job runs.
-    one = spark.createDataFrame([(query,)], "q string")
-    row = one.select(F.array_distinct(text.tokens(F.col("q"))).alias("t")).first()
+    row = spark.range(1).select(F.array_distinct(text.tokens(F.lit(query))).alias("t")).first()
     return list(row["t"] or [])
 
 
@@ -59,13 +57,16 @@ class Compiled:
 
 
 class Clause:
-    def compile(self, docs: DataFrame) -> Compiled:
+    def compile(self, docs: DataFrame, scored: bool = True) -> Compiled:
+        """Predicate, score and highlight terms. Without ``scored`` no statistics are gathered and the score is 0."""
         raise NotImplementedError
 
 
-def _field_stats(docs: DataFrame, field_name: str, terms: list[str]) -> dict:
+def _field_stats(docs: DataFrame, field_name: str, terms: list[str], df: list[int] | None = None) -> dict:
     """Rows with tokens, total tokens and the df of each term for one field: one aggregate row.
 
+    A known ``df`` is not counted again.
+
     The row is fetched once and its numbers become literals of the scoring
     expression, so the scan is not repeated for every place a statistic is used.
     """
@@ -75,10 +76,10 @@ def _field_stats(docs: DataFrame, field_name: str, terms: list[str]) -> dict:
         F.count_if(F.col("dl") > 0).alias("n"),
         F.coalesce(F.sum("dl"), F.lit(0)).alias("total"),
     ]
-    parts += [F.count_if(F.array_contains("tk", t)).alias(f"df{i}") for i, t in enumerate(terms)]
+    parts += [F.count_if(F.array_contains("tk", t)).alias(f"df{i}") for i, t in enumerate(terms if df is None else [])]
     row = scan.agg(*parts).first()
     n, total = int(row["n"]), int(row["total"])
-    return {"n": n, "avgdl": (total / n) if n else 1.0, "df": [int(row[f"df{i}"]) for i in range(len(terms))]}
+    return {"n": n, "avgdl": (total / n) if n else 1.0, "df": df or [int(row[f"df{i}"]) for i in range(len(terms))]}
 
 
 def bm25_terms_score(tk: Column, stats: dict, terms: list[str], weights: list[float] | None = None) -> Column:
@@ -97,7 +98,7 @@ def bm25_terms_score(tk: Column, stats: dict, terms: list[str], weights: list[fl
 
 @dataclass
 class MatchAll(Clause):
-    def compile(self, docs):
+    def compile(self, docs, scored=True):
         return Compiled(F.lit(True), F.lit(1.0))
 
 
@@ -108,7 +109,7 @@ class Term(Clause):
     field: str
     value: object
 
-    def compile(self, docs):
+    def compile(self, docs, scored=True):
         if _is_numeric(docs, self.field):
             return Compiled(F.col(self.field) == F.lit(_integer_literal(self.value)), F.lit(1.0))
         tk = text.tokens(F.col(self.field))
@@ -126,7 +127,7 @@ class Terms(Clause):
     field: str
     values: list
 
-    def compile(self, docs):
+    def compile(self, docs, scored=True):
         values = list(dict.fromkeys(self.values))
         if not values:
             return Compiled(F.lit(False), F.lit(1.0))
@@ -147,16 +148,16 @@ class Match(Clause):
     field: str
     query: object
 
-    def compile(self, docs):
+    def compile(self, docs, scored=True):
         if _is_numeric(docs, self.field):
             return Compiled(F.col(self.field) == F.lit(_integer_literal(self.query)), F.lit(1.0))
         terms = analyze(docs.sparkSession, str(self.query))
         if not terms:
             return Compiled(F.lit(False), F.lit(0.0))
         tk = text.tokens(F.col(self.field))
-        stats = _field_stats(docs, self.field, terms)
         arr = F.array(*[F.lit(t) for t in terms])
-        return Compiled(F.arrays_overlap(tk, arr), bm25_terms_score(tk, stats, terms), {self.field: arr})
+        score = bm25_terms_score(tk, _field_stats(docs, self.field, terms), terms) if scored else F.lit(0.0)
+        return Compiled(F.arrays_overlap(tk, arr), score, {self.field: arr})
 
 
 @dataclass
@@ -169,7 +170,7 @@ class Range(Clause):
     gt: object = None
     lt: object = None
 
-    def compile(self, docs):
+    def compile(self, docs, scored=True):
         c = F.col(self.field)
         conv = _integer_literal if _is_numeric(docs, self.field) else (lambda v: v)
         conds = []
@@ -211,8 +212,8 @@ class Fuzzy(Clause):
     value: str
     max_expansions: int = MAX_EXPANSIONS
 
-    def compile(self, docs):
-        if not self.value:
+    def compile(self, docs, scored=True):
+        if not analyze(docs.sparkSession, self.value):
             return Compiled(F.lit(False), F.lit(0.0))
         # At most ``max_expansions`` rows: fetched once, then scored like a match
         # over fixed terms, so the per-document work stays a plain projection.
@@ -222,8 +223,8 @@ class Fuzzy(Clause):
         terms = [r["term"] for r in kept]
         sims = [float(r["sim"]) for r in kept]
         tk = text.tokens(F.col(self.field))
-        stats = _field_stats(docs, self.field, terms)
-        score = bm25_terms_score(tk, stats, terms, sims)
+        counted = [int(r["df"]) for r in kept]
+        score = bm25_terms_score(tk, _field_stats(docs, self.field, terms, counted), terms, sims) if scored else F.lit(0.0)
         arr = F.array(*[F.lit(t) for t in terms])
         return Compiled(F.arrays_overlap(tk, arr), score, {self.field: arr})
 
@@ -242,11 +243,11 @@ class Bool(Clause):
     should: list = field(default_factory=list)
     filter: list = field(default_factory=list)
 
-    def compile(self, docs):
-        must = [c.compile(docs) for c in self.must]
-        must_not = [c.compile(docs) for c in self.must_not]
-        should = [c.compile(docs) for c in self.should]
-        filt = [c.compile(docs) for c in self.filter]
+    def compile(self, docs, scored=True):
+        must = [c.compile(docs, scored) for c in self.must]
+        must_not = [c.compile(docs, scored=False) for c in self.must_not]
+        should = [c.compile(docs, scored) for c in self.should]
+        filt = [c.compile(docs, scored=False) for c in self.filter]
         conds = [F.coalesce(c.predicate, F.lit(False)) for c in must + filt]
         conds += [~F.coalesce(c.predicate, F.lit(False)) for c in must_not]
         if should and not (must or filt):

@@ -120,13 +120,18 @@ def prepare_actions(actions: DataFrame, taken: DataFrame | None = None) -> DataF
     return materialize(with_targets(actions.dropDuplicates(["seq"]), taken), "replay-actions")
 
 
+def _known_ids(base: DataFrame, actions: DataFrame) -> DataFrame:
+    return base.select("_id").union(actions.select("_id"))
+
+
 def final_state(base: DataFrame, actions: DataFrame, taken: DataFrame | None = None, prepared: bool = False) -> DataFrame:
     """The collection after every valid action, applied per id in ``seq`` order.
 
-    ``prepared`` marks actions that already went through ``prepare_actions``.
+    ``prepared`` marks actions that already went through ``prepare_actions``. Generated ids avoid those in
+    ``taken``, by default every id that is stored or named by an action.
     """
     fields = doc_fields(base)
-    a = actions if prepared else with_targets(actions, taken)
+    a = actions if prepared else with_targets(actions, _known_ids(base, actions) if taken is None else taken)
     summaries = summarize(a.filter("valid"), fields)
     return apply_summaries(base, summaries, fields)
 
@@ -147,7 +152,7 @@ def replay_report(
     """
     fields = doc_fields(base)
     # Deduplicated actions with their targets feed four branches below: computed once.
-    a = actions if prepared else prepare_actions(actions, taken)
+    a = actions if prepared else prepare_actions(actions, _known_ids(base, actions) if taken is None else taken)
     valid = a.filter("valid")
     bounds = valid.agg(
         F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).alias("b")

@@ -69,6 +69,16 @@ def search(
     return SearchResult(matched, hits, summary, compiled.terms)
 
 
+def get(docs: DataFrame, ids: list[str]) -> DataFrame:
+    """The documents with the given ids: one row for each distinct id, with ``found`` and null fields if it is not stored.
+
+    The ids reach the scan as a filter.
+    """
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in dict.fromkeys(ids)], "_id string")
+    stored = docs.filter(F.col("_id").isin(list(ids))).withColumn("found", F.lit(True))
+    return wanted.join(stored, "_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
+
+
 def page(matched: DataFrame, order: list[Column], from_: int, size: int) -> DataFrame:
     """Rows ``from_ + 1`` to ``from_ + size`` of an ordering, with their 1-based rank.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docloom.functions import text
 from docloom.operators import batch_search as B
 from docloom.operators import postings as P
-from docloom.sources.tables import doc_actions, search_requests, user_docs
+from docloom.sources.tables import doc_actions, materialize, search_requests, user_docs
 
 
 def _run(spark: SparkSession, data_dir: str) -> B.BatchSearch:
@@ -134,14 +134,16 @@ def repeated_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     A search is its field, mode, analysed query and integer age bounds, so
     case and spacing variants of one match query count together.
     """
-    bs = _run(spark, data_dir)
-    sent = bs.prepared.filter(F.col("sig").isNotNull()).groupBy("sig").agg(
+    requests = search_requests(spark, data_dir)
+    sent = B.prepare_requests(requests).filter(F.col("sig").isNotNull()).groupBy("sig").agg(
         F.count("*").alias("requests"),
-        F.min_by(F.struct("field", "mode", "q", "lo", "hi"), F.col("query_id")).alias("first"),
+        F.min_by(F.struct("field", "mode", "q", "lo", "hi", "query_id"), F.col("query_id")).alias("first"),
     )
-    j = sent.join(bs.summary, "sig", "left")
-    order = [F.col("requests").desc(), F.col("first.field").asc(), F.col("first.mode").asc(), F.col("first.q").asc(), F.col("sig.h1").asc()]
-    top = j.orderBy(*order).limit(20)
+    order = [F.col("requests").desc(), F.col("first.field").asc(), F.col("first.mode").asc(), F.col("first.q").asc(), F.col("sig").asc()]
+    # Only the chosen searches are answered, each by its first request.
+    top = materialize(sent.orderBy(*order).limit(20), "repeated-searches")
+    chosen = requests.join(F.broadcast(top.select(F.col("first.query_id").alias("query_id"))), "query_id", "left_semi")
+    top = top.join(B.run(user_docs(spark, data_dir), chosen).summary, "sig", "left")
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("first.field").alias("field"),

@@ -104,7 +104,7 @@ def hit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuzzy 王五 on name, one edit: top ten hits with the matched name tokens highlighted."""
-    r = S.search(user_docs(spark, data_dir), Q.Fuzzy("name", "王五"))
+    r = S.search(user_docs(spark, data_dir), Q.Fuzzy("name", "王五"), round_scores=None)
     terms = r.highlight_terms["name"]
     return r.hits.select("rank", "_id", "_score", text.highlight(F.col("name"), terms).alias("highlight"))
 
@@ -158,7 +158,7 @@ def highlight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_with_aggs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One search for 王 on name: the top ten hits plus age buckets and max age over all matches."""
-    r = S.search(user_docs(spark, data_dir), Q.Match("name", "王"))
+    r = S.search(user_docs(spark, data_dir), Q.Match("name", "王"), round_scores=None)
     hits = r.hits.select(
         F.lit("hit").alias("section"),
         "rank",

@@ -26,10 +26,12 @@ def create_table(df: DataFrame, name: str, buckets: int | None = None) -> DataFr
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         raise FileExistsError(f"table {name} already exists")
+    n = _buckets(spark, buckets)
     (
-        df.write.mode("errorifexists")
+        df.repartition(n, "_id")  # one task, and so one file, for each bucket
+        .write.mode("errorifexists")
         .format("parquet")
-        .bucketBy(_buckets(spark, buckets), "_id")
+        .bucketBy(n, "_id")
         .sortBy("_id")
         .saveAsTable(name)
     )

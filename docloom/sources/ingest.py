@@ -23,7 +23,7 @@ from docloom.operators.ids import assign_ids
 
 STRING_FIELDS = ("name", "sex", "bio")
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _member(v: Column, key: str) -> Column:
@@ -39,10 +39,21 @@ def _absent_or_null(x: Column) -> Column:
     return x.isNull() | F.is_variant_null(x)
 
 
+def json_object(body: Column) -> Column:
+    """The body as a VARIANT if it is exactly one JSON object, else null.
+
+    The parser stops after the first value, so the body is parsed as the first of two array elements: anything
+    that follows the object then breaks the array or adds elements.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    alone = F.size(F.try_variant_get(v, "$", "array<variant>")) == 2
+    return F.when(alone & body.rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.try_variant_get(v, "$[0]", "variant"))
+
+
 def typed_fields(body: Column) -> list[Column]:
     """Columns ``is_object``, ``ok`` and the five typed fields for one JSON body."""
-    v = F.try_parse_json(body)
-    is_object = v.isNotNull() & body.rlike(r"^\s*\{")
+    v = json_object(body)
+    is_object = v.isNotNull()
     checks = []
     values = {}
     for f in STRING_FIELDS:
@@ -96,22 +107,23 @@ def spark_type_name(variant_schema: Column) -> Column:
     """Map a merged VARIANT schema to the Spark type a loader would store.
 
     Integers become BIGINT, numbers with a fraction DOUBLE, objects STRUCT
-    (keys sorted), and mixed kinds or only-null values STRING.
+    (keys sorted), and mixed kinds or only-null values STRING. A type stands at the start, after a key's
+    colon or in an array; keys stay as they are.
     """
     t = variant_schema
-    t = F.regexp_replace(t, r"\bOBJECT<", "STRUCT<")
-    t = F.regexp_replace(t, r"DECIMAL\(\d+,\s*0\)", "BIGINT")
-    t = F.regexp_replace(t, r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE")
-    t = F.regexp_replace(t, r"\b(INT|SMALLINT|TINYINT)\b", "BIGINT")
-    t = F.regexp_replace(t, r"\b(VARIANT|VOID)\b", "STRING")
+    place, unquoted = r"(^|: |ARRAY<)", r"(?=(?:[^`]*`[^`]*`)*[^`]*\z)"
+    end = rf"(?=[,>]|\z){unquoted}"
+    t = F.regexp_replace(t, rf"{place}OBJECT<{unquoted}", "$1STRUCT<")
+    t = F.regexp_replace(t, rf"{place}DECIMAL\(\d+,\s*0\){end}", "$1BIGINT")
+    t = F.regexp_replace(t, rf"{place}DECIMAL\(\d+,\s*\d+\){end}", "$1DOUBLE")
+    t = F.regexp_replace(t, rf"{place}(?:INT|SMALLINT|TINYINT){end}", "$1BIGINT")
+    t = F.regexp_replace(t, rf"{place}(?:VARIANT|VOID){end}", "$1STRING")
     return t
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Merged top-level schema of all object bodies: ``field, type, first_line_id, lines``."""
-    v = F.try_parse_json(F.col("body"))
-    objs = lines.select("line_id", v.alias("v"), F.col("body").rlike(r"^\s*\{").alias("is_object"))
-    objs = objs.filter(F.col("v").isNotNull() & F.col("is_object"))
+    objs = lines.select("line_id", json_object(F.col("body")).alias("v")).filter(F.col("v").isNotNull())
     members = objs.select("line_id", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
     agg = members.groupBy("field").agg(
         F.schema_of_variant_agg("value").alias("vtype"),

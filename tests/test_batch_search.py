@@ -62,7 +62,7 @@ def brute_force(folder):
                 scores = {d: sum(bm25(f, t, d) for t in qt if t in v) for d, v in tk[f].items() if set(qt) & set(v)}
             elif mode == "term" and q:
                 scores = {d: 1.0 for d, v in tk[f].items() if q in v}
-            elif mode == "fuzzy" and q:
+            elif mode == "fuzzy" and toks(q):
                 cand = sorted((-max(0.0, 1 - e / min(len(q), len(t))), t) for t in stats[f][2] if (e := one_edit(t, q)) is not None)
                 kept = {t: -s for s, t in cand[:50]}
                 scores = {d: sum(kept[t] * bm25(f, t, d) for t in set(v) & set(kept)) for d, v in tk[f].items() if set(v) & set(kept)}
@@ -89,3 +89,13 @@ def test_batch_search_matches_brute_force(spark, data_root):
         got = sorted(pages.get(qid, []))
         assert [(a, b) for a, b, _ in got] == [(a, b) for a, b, _ in page], qid
         assert all(math.isclose(x[2], y[2], abs_tol=1e-6) for x, y in zip(got, page))
+
+
+def test_requests_without_tokens_or_with_broken_bounds_match_nothing(spark):
+    docs = spark.createDataFrame([("1", "a b", 20, None, "x"), ("2", "c", 30, None, None)], "_id string, name string, age bigint, sex string, bio string")
+    asked = [(1, "name", "fuzzy", " ", None), (2, "name", "fuzzy", "!", None), (3, "name", "match", "a", "20\n"), (4, "name", "match", "a", "20"), (5, "name", "fuzzy", "", None)]
+    rows = [(i, f, m, q, low, None, None, None) for i, f, m, q, low in asked]
+    requests = spark.createDataFrame(rows, "query_id bigint, field string, mode string, q string, age_from string, age_to string, page_from int, page_size int")
+    found = B.run(docs, requests)
+    assert {r["query_id"]: r["total"] for r in B.summaries(found).collect()} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0}
+    assert {r["query_id"]: r["reason"] for r in B.zero_hits(found).collect()} == {1: "no_match", 2: "no_match", 3: "bad_bound", 5: "empty_query"}

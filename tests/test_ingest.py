@@ -63,3 +63,18 @@ def test_auto_ids_stable_and_distinct(spark):
     a = sorted(I.auto_ids(df, df.select("_id").filter("_id is not null")).collect())
     b = sorted(I.auto_ids(df.repartition(5), df.select("_id").filter("_id is not null")).collect())
     assert a == b and len({r["_id"] for r in a}) == len(a) == 10
+
+
+def test_only_a_single_object_is_accepted(spark):
+    bodies = ['{"name":"a"} trailing', '{"name":"a"}{"name":"b"}', '{"name":"a"}]', '{"name":"a"},{"name":"b"}', '{"name":"a"}, 1', None]
+    broken = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate(bodies)], SCHEMA)
+    assert [r["reason"] for r in I.rejects(broken).collect()] == ["malformed"] * len(bodies)
+    assert I.infer_schema(broken).count() == 0
+    line_end = spark.createDataFrame([(1, 1, None, '{"age": "28\\n"}')], SCHEMA)
+    assert [r["reason"] for r in I.rejects(line_end).collect()] == ["bad_value"]
+
+
+def test_type_names_leave_keys_alone(spark):
+    body = '{"o": {"INT": "s", "VOID": 1, "list": [1], "x: INT>": 2.5}}'
+    (row,) = I.infer_schema(spark.createDataFrame([(1, 1, None, body)], SCHEMA)).collect()
+    assert row["type"].startswith("STRUCT<INT: STRING, VOID: BIGINT, list: ARRAY<BIGINT>") and "x: INT>" in row["type"]

@@ -125,3 +125,9 @@ def test_aggregations(spark):
     assert S.metric(docs, "max", "age", "maxAge").first()["maxAge"] == 24.0
     buckets = [(r["key"], r["doc_count"]) for r in S.terms_buckets(docs, "age").orderBy("rank").collect()]
     assert buckets == [(24, 3), (18, 1), (20, 1), (22, 1)]
+
+
+def test_get_reports_stored_and_missing_ids(spark):
+    docs = spark.createDataFrame([("1", "a"), ("2", "b")], "_id string, name string")
+    got = S.get(docs, ["2", "9", "2"]).collect()
+    assert sorted((r["_id"], r["name"], r["found"]) for r in got) == [("2", "b", True), ("9", None, False)]

@@ -189,3 +189,13 @@ def test_diff(spark):
     before = base_df(spark, {"1": dict(zip(FIELDS, doc("a"))), "2": dict(zip(FIELDS, doc("b"))), "3": dict(zip(FIELDS, doc("c", tags=["x"])))})
     after = base_df(spark, {"1": dict(zip(FIELDS, doc("a"))), "3": dict(zip(FIELDS, doc("c", tags=["y"]))), "4": dict(zip(FIELDS, doc()))})
     assert sorted((r["_id"], r["change"]) for r in W.diff(before, after).collect()) == [("2", "removed"), ("3", "changed"), ("4", "added")]
+
+
+def test_replaying_over_its_own_output_loses_no_document(spark):
+    log = actions(spark, [(1, "index", None, doc("same"), None), (2, "index", None, doc("same"), None)])
+    state = base_df(spark, {})
+    for k in range(1, 6):
+        rows = R.final_state(state, log).collect()
+        assert len({r["_id"] for r in rows} - {None}) == len(rows) == 2 * k
+        state = spark.createDataFrame(rows, COLLECTION_SCHEMA)
+    assert W.bulk_index(state, log, state.select("_id")).count() == 12
