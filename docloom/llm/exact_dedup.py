@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from docloom.sources.tables import new_run_dir
 
-MAX_BITS = 14
+MAX_BITS = 16
 #: Texts in a bucket before it is split.
-CAPACITY = 20_000
+CAPACITY = 2_000
 _ENTRY = "bucket int, key long, text_sha256 string, keep_id long, group_size long"
 
 

@@ -48,8 +48,8 @@ def test_identical_texts(spark, texts, options):
 
 
 def test_directory_splits_only_overfull_buckets():
-    buckets = exact_dedup.directory({0: 5, 1: 5, 2**13: 1}, 6)
-    assert buckets[0] != buckets[1] and buckets[2**13] == buckets[-1] == max(buckets)
+    buckets = exact_dedup.directory({0: 5, 1: 5, 2**15: 1}, 6)
+    assert buckets[0] != buckets[1] and buckets[2**15] == buckets[-1] == max(buckets)
     assert buckets == sorted(buckets)
 
 
