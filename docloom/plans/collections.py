@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docloom.sources import collections as C
 from docloom.sources.tables import new_run_dir, user_docs
@@ -31,6 +33,16 @@ def collection_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.drop_table(spark, name)
 
 
+def collection_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a copy, let it be read as ``user_read`` and ``user_search``, and count the documents read through each alias."""
+    name = _fresh_name("user_aliased")
+    C.create_table(user_docs(spark, data_dir), name)
+    for alias in ("user_read", "user_search"):
+        C.add_alias(spark, name, alias)
+    counts = [spark.table(alias).agg(F.count(F.lit(1)).alias("documents")).select(F.lit(alias).alias("alias"), "documents") for alias in C.aliases(spark, name)]
+    return reduce(DataFrame.union, counts)
+
+
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every document as one JSON object per line to a fresh folder; return ``_id, json``."""
     run = new_run_dir(spark, "json_export")

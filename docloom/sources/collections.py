@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: View property that names the collection behind an alias.
+ALIAS_OF = "docloom.alias_of"
+
+
 def _buckets(spark: SparkSession, buckets: int | None) -> int:
     return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -38,6 +42,27 @@ def create_table(df: DataFrame, name: str, buckets: int | None = None) -> DataFr
     return spark.table(name)
 
 
+def add_alias(spark: SparkSession, name: str, alias: str) -> None:
+    """Let a stored collection be read under a further name; fail if a collection has that name.
+
+    The alias is a view, so no rows are copied and later writes show through it. An alias of another collection
+    moves to this one.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {alias} TBLPROPERTIES ('{ALIAS_OF}' = '{name}') AS SELECT * FROM {name}")
+
+
+def remove_alias(spark: SparkSession, alias: str) -> None:
+    """Remove an alias; its collection stays as it is."""
+    spark.sql(f"DROP VIEW IF EXISTS {alias}")
+
+
+def aliases(spark: SparkSession, name: str) -> list[str]:
+    """The aliases of one collection, by name."""
+    views = [row["viewName"] for row in spark.sql("SHOW VIEWS").filter("not isTemporary").collect()]
+    target = lambda view: {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}.get(ALIAS_OF)
+    return sorted(view for view in views if target(view) == name)
+
+
 def drop_table(spark: SparkSession, name: str) -> DataFrame:
     """Drop a managed collection table and its files.
 

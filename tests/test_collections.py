@@ -28,3 +28,19 @@ def test_empty_collection_creates_empty_table(spark):
     back = C.create_table(empty, "lifecycle_empty")
     assert back.count() == 0 and back.columns == empty.columns
     C.drop_table(spark, "lifecycle_empty")
+
+
+def test_aliases_show_later_writes_and_never_replace_a_collection(spark):
+    rows = spark.createDataFrame([("1", "a"), ("2", None)], "_id string, name string")
+    for name in ("alias_a", "alias_b"):
+        C.create_table(rows, name, buckets=2)
+    C.add_alias(spark, "alias_a", "alias_read")
+    C.add_alias(spark, "alias_b", "alias_other")
+    spark.createDataFrame([("3", "c")], "_id string, name string").write.insertInto("alias_a")
+    assert sorted(spark.table("alias_read").collect()) == sorted(spark.table("alias_a").collect()) and spark.table("alias_read").count() == 3
+    with pytest.raises(Exception, match="alias_b"):
+        C.add_alias(spark, "alias_a", "alias_b")
+    assert spark.table("alias_b").count() == 2
+    assert C.aliases(spark, "alias_a") == ["alias_read"] and C.aliases(spark, "alias_b") == ["alias_other"]
+    C.remove_alias(spark, "alias_read")
+    assert C.aliases(spark, "alias_a") == [] and spark.table("alias_a").count() == 3
