@@ -83,6 +83,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             for part, texts in _texts(batch):
                 found = []
                 for words, shared in zip(texts, part["hashes"]):
+                    if not shared.is_valid:
+                        found.append(np.zeros(0, np.uint64))
+                        continue
                     hashes = word_hashes(words)
                     values, at = anchors(hashes)
                     starts = at[np.isin(values, shared.values.to_numpy().view(np.uint64))]
@@ -108,6 +111,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     dealt = texts.repartition("doc_id")
     shared = _shared_by_documents(texts.mapInArrow(anchor_rows, row), "true")
-    windows = dealt.join(shared, "doc_id").mapInArrow(window_rows, row)
+    # Left joins both times, so that the texts are dealt out once.
+    windows = dealt.join(shared, "doc_id", "left").mapInArrow(window_rows, row)
     repeated = _shared_by_documents(windows, "doc_id > first")
     return dealt.join(repeated, "doc_id", "left").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string, kept_sha256 string")
