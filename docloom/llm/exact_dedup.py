@@ -129,6 +129,6 @@ def groups(docs: DataFrame, capacity: int = CAPACITY, key=_key) -> DataFrame:
 def unique_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The rows of ``docs`` with one row for each text: the one with the largest doc_id."""
     entries = build_index(docs, capacity).select(F.col("text_sha256").alias("_entry"), F.col("keep_id").alias("_keep"))
-    hashed = docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
-    kept = hashed.join(entries, F.col("_text") == F.col("_entry")).filter(F.col("doc_id").eqNullSafe(F.col("_keep")))
-    return kept.dropDuplicates(["_text"]).select(*docs.columns)
+    hashed = docs.select(F.struct("*").alias("_row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("_text"))
+    kept = hashed.join(entries, F.col("_text") == F.col("_entry")).filter(F.col("_row.doc_id").eqNullSafe(F.col("_keep")))
+    return kept.dropDuplicates(["_text"]).select("_row.*")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
+#: Documents are drawn in steps of one in this many.
+FINEST = 2**48
 
 
 def held_out(doc_id: Column) -> Column:
@@ -22,6 +24,6 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, at_most: int)
     known = labels.filter(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     share = min(1.0, at_most / max(1, known.count()))
     key = F.xxhash64("doc_id", F.lit(1))
-    drawn = known.filter(F.pmod(key, F.lit(1_000_000)) < int(share * 1_000_000)).select(F.col("doc_id").alias("_labelled"), "label")
+    drawn = known.filter(F.pmod(key, F.lit(FINEST)) < int(share * FINEST)).select(F.col("doc_id").alias("_labelled"), "label")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(drawn, F.col("doc_id") == F.col("_labelled")).select(key.alias("key"), "text", "label")

@@ -157,6 +157,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     stay as they are.
     """
     taken = mix(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1)).cast("int").alias("_times"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_times")))
-    joined = docs.join(taken.filter("_times > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return joined.withColumn("_time", times).select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("_row"))
+    joined = rows.join(taken.filter("_times > 0"), F.col("_row.doc_id").eqNullSafe(F.col("_id")))
+    return joined.select(F.explode(F.array_repeat("_row", F.col("_times"))).alias("_row")).select("_row.*")

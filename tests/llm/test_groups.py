@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from docloom.llm import exact_dedup, jaccard_join, passages
+from docloom.llm import exact_dedup, jaccard_join, mixing, passages
 
 SCHEMA = "doc_id long, text string, source string, hash string, key string"
 
@@ -100,3 +100,11 @@ def test_rows_that_stay_keep_their_columns(spark, texts):
     unique = exact_dedup.unique_documents(docs)
     assert unique.columns == docs.columns and unique.count() == len({t or "" for t in texts.values()})
     assert jaccard_join.one_of_each_group(unique).columns == docs.columns
+
+
+def test_columns_of_any_name_keep_their_values(spark, texts):
+    names = ["_text", "_row", "_id", "_times", "_keep", "set", "size"]
+    docs = table(spark, texts).select("*", *[F.lit(name).alias(name) for name in names])
+    for kept in (exact_dedup.unique_documents(docs), jaccard_join.one_of_each_group(docs), mixing.mixed_documents(docs)):
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.select(*names).distinct().collect()] == [tuple(names)]
