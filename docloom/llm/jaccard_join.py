@@ -8,11 +8,12 @@ Two documents link when the Jaccard likeness of their shingle sets reaches a thr
    passages do not bring unrelated documents together. Short sets meet by single shingles (prefix filtering).
 2. *Cells.* Of the sets that share a group, the one that shares most groups is the centre of a cell, to which the others
    go. A large cell is split into blocks that are joined two at a time.
-3. *Count vectors.* In a block, each set is a point: its numbers of shingles in ``DIMENSIONS`` groups. Points lie in
-   the leaves of an R-tree. The overlap of two sets is at most the sum of the smaller of their coordinates, and for
-   a leaf the sum with its largest coordinates, so whole leaves and then points drop out before shingles are compared.
-   Sets that are already connected are not compared again, so a task returns links that connect each group, not all pairs.
-4. *Components.* The smallest document id spreads over the links.
+3. *Count vectors.* A set is a point: its numbers of shingles in hashed groups. The overlap of two sets is at most the sum
+   of the smaller of their coordinates, and for a leaf of an R-tree the sum with its largest coordinates. Only points go to
+   the cells at first, in a sixteenth of the space of the shingles or less. Sets without a partner under this bound drop out.
+4. *Links.* The shingles of the sets that are left follow, and are compared. Sets that are already connected are not
+   compared again, so a task returns links that connect each group, not all pairs.
+5. *Components.* The smallest document id spreads over the links.
 
 Points alone cannot spread the join over a cluster: unrelated documents of one length have nearly equal counts, so an
 R-tree over a whole corpus prunes next to nothing.
@@ -24,6 +25,7 @@ Documents that share a ``doc_id`` count as one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +92,38 @@ class Meeting:
         return mix(sums[telling] + np.uint64(level << 32) + telling.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+def count_vector(hashes: np.ndarray) -> bytes:
+    """Numbers of shingles in hashed groups: a power of two of groups, with two to four shingles in each on average.
+
+    A byte holds any number that distinct hashes come to in a group of that average.
+    """
+    groups = 1 << max(0, len(hashes).bit_length() - 2)
+    return np.bincount((hashes % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
+
+
+def with_partner(vectors: list[bytes], sides: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have another that they may link with, judged by count vectors. ``sides`` is as in ``join_block``."""
+    groups = min(map(len, vectors))
+    # Groups are remainders, so a longer vector folds into a shorter one.
+    points = np.array([np.frombuffer(v, np.uint8).reshape(-1, groups).sum(0, dtype=np.int32) for v in vectors])
+    size = points.sum(1)
+    order = np.argsort(size, kind="stable")
+    leaf_of = np.empty(len(size), np.int64)
+    leaf_of[order] = np.arange(len(size)) // LEAF
+    corner = np.maximum.reduceat(points[order], np.arange(0, len(size), LEAF), axis=0)
+    found = np.zeros(len(size), bool)
+    for i in range(len(size)):
+        if found[i]:
+            continue
+        open_leaves = np.minimum(corner, points[i]).sum(1) * 100 >= percent * size[i]
+        others = np.flatnonzero(open_leaves[leaf_of] & ((sides == 0) | (sides[i] == 0)) & (size * 100 >= percent * size[i]) & (size * percent <= 100 * size[i]))
+        others = others[others != i]
+        near = others[np.minimum(points[others], points[i]).sum(1) * (100 + percent) >= percent * (size[others] + size[i])]
+        found[near] = True
+        found[i] = len(near) > 0
+    return found
+
+
 def join_block(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set of the component that it belongs to.
 
@@ -154,7 +188,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in each(batches):
-            yield pa.record_batch([part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set"])
+            yield pa.record_batch([part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), pa.array(map(count_vector, sets), pa.binary())], ["doc_id", "n_shingles", "set", "counts"])
 
     def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meeting, seen = Meeting(percent), set()
@@ -165,7 +199,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             keys = [meeting.keys(s) for _, s in new]
             yield pa.record_batch([pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)), pa.array(np.repeat(np.array([i for i, _ in new], np.int64), [len(k) for k in keys]))], ["key", "set"])
 
-    numbered = materialize(texts.mapInArrow(set_rows, f"doc_id {kind}, n_shingles long, set long"), "shingle-sets")
+    numbered = materialize(texts.mapInArrow(set_rows, f"doc_id {kind}, n_shingles long, set long, counts binary"), "shingle-sets")
     dealt = texts.mapInArrow(key_rows, "key long, set long").repartition("key")
     several = dealt.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least != most").select("key")
     shared = materialize(dealt.join(several, "key").distinct(), "shared-groups")
@@ -173,6 +207,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ranked = shared.join(shared.groupBy("set").agg(F.count(F.lit(1)).alias("shares")), "set")
     centres = ranked.groupBy("key").agg(F.max(F.struct("shares", "set")).alias("centre")).select("key", F.col("centre.set").alias("centre"))
     cells = materialize(shared.join(centres, "key").select("centre", "set").distinct(), "cells")
+    cells = materialize(_near(cells, numbered.select("set", F.col("counts").alias("content")), percent), "near-cells")
     found = docs.sparkSession.sparkContext.broadcast(_wanted(cells.select("set")))
 
     def content_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +218,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 if len(s) and (i := set_id(s)) not in seen and _is_wanted(found.value, i):
                     rows[i] = s.tobytes()
             seen.update(rows)
-            yield pa.record_batch([pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.binary())], ["set", "hashes"])
+            yield pa.record_batch([pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.binary())], ["set", "content"])
 
-    links = _link(cells, texts.mapInArrow(content_rows, "set long, hashes binary"), percent)
+    links = _link(cells, texts.mapInArrow(content_rows, "set long, content binary"), percent)
     first = numbered.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first"))
     named = links.join(first.withColumnRenamed("first", "a"), "set").join(first.select(F.col("set").alias("root"), F.col("first").alias("b")), "root").select("a", "b")
     groups = components(named).withColumnRenamed("node", "first")
@@ -204,41 +239,58 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
-def _link(cells: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """(set, root): links that connect the sets of each cell."""
+def _blocks(cells: DataFrame, contents: DataFrame) -> DataFrame:
+    """The content of every set in each block of its cells. A large cell has a block for any two parts of it."""
     sizes = cells.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pair: Column = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(F.col("block"), other).alias("low"), F.greatest(F.col("block"), other).alias("high")))
     members = cells.join(sizes, "centre").withColumn("block", block).select("centre", "set", "block", F.explode(pair).alias("pair"))
-    rows = contents.dropDuplicates(["set"]).join(members, "set").select("centre", "pair.low", "pair.high", (F.col("block") != F.col("pair.low")).cast("int").alias("side"), "set", "hashes")
+    rows = contents.dropDuplicates(["set"]).join(members, "set").select("centre", "pair.low", "pair.high", (F.col("block") != F.col("pair.low")).cast("int").alias("side"), "set", "content")
+    return rows.repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], np.ndarray, list[bytes]]]:
+    """Centre, sets, sides and contents of every block with several sets."""
+    at, ids, sides, contents = None, [], [], []
+    for batch in batches:
+        for centre, low, high, side, id, content in zip(*(column.to_pylist() for column in batch.columns)):
+            if (centre, low, high) != at:
+                if len(ids) > 1:
+                    yield at[0], ids, np.array(sides), contents
+                at, ids, sides, contents = (centre, low, high), [], [], []
+            ids.append(id)
+            sides.append(side)
+            contents.append(content)
+    if len(ids) > 1:
+        yield at[0], ids, np.array(sides), contents
+
+
+def _pairs(rows: Iterator[tuple[int, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for part in batched(rows, 10_000):
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*part)], names)
+
+
+def _near(cells: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``cells`` (centre, set) whose set may link with another of its cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, ids, sides, sets = None, [], [], []
-        for batch in batches:
-            found: list[tuple[int, int]] = []
-            for centre, low, high, side, id, hashes in zip(*(column.to_pylist() for column in batch.columns)):
-                if (centre, low, high) != at:
-                    found += _connected(ids, sides, sets, percent)
-                    at, ids, sides, sets = (centre, low, high), [], [], []
-                ids.append(id)
-                sides.append(side)
-                sets.append(np.frombuffer(hashes, np.uint64))
-            yield _links(found)
-        yield _links(_connected(ids, sides, sets, percent))
-
-    placed = rows.repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
-    return placed.mapInArrow(run, "set long, root long").distinct()
-
-
-def _connected(ids: list[int], sides: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    if len(ids) < 2:
-        return []
-    roots = join_block(sets, np.array(sides), percent)
-    return [(ids[i], ids[root]) for i, root in enumerate(roots.tolist()) if i != root]
-
-
-def _links(rows: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())], ["set", "root"])
+        near = ((centre, ids[i]) for centre, ids, sides, counts in _each_block(batches) for i in np.flatnonzero(with_partner(counts, sides, percent)).tolist())
+        return _pairs(near, ["centre", "set"])
+
+    return _blocks(cells, vectors).mapInArrow(run, "centre long, set long").distinct()
+
+
+def _link(cells: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """(set, root): links that connect the sets of each cell."""
+
+    def connected(ids: list[int], sides: np.ndarray, contents: list[bytes]) -> Iterator[tuple[int, int]]:
+        roots = join_block([np.frombuffer(c, np.uint64) for c in contents], sides, percent)
+        return ((ids[i], ids[root]) for i, root in enumerate(roots.tolist()) if i != root)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pairs((link for _, *block in _each_block(batches) for link in connected(*block)), ["set", "root"])
+
+    return _blocks(cells, contents).mapInArrow(run, "set long, root long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
