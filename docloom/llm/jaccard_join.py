@@ -240,13 +240,16 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def _blocks(cells: DataFrame, contents: DataFrame) -> DataFrame:
-    """The content of every set in each block of its cells. A large cell has a block for any two parts of it."""
+    """The content of every set in each block of its cells. A large cell has a block for any two parts of it.
+
+    The sets of a block come in one order, so a task that is repeated finds the same links.
+    """
     sizes = cells.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pair: Column = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(F.col("block"), other).alias("low"), F.greatest(F.col("block"), other).alias("high")))
     members = cells.join(sizes, "centre").withColumn("block", block).select("centre", "set", "block", F.explode(pair).alias("pair"))
     rows = contents.dropDuplicates(["set"]).join(members, "set").select("centre", "pair.low", "pair.high", (F.col("block") != F.col("pair.low")).cast("int").alias("side"), "set", "content")
-    return rows.repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
+    return rows.repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high", "set")
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], np.ndarray, list[bytes]]]:
@@ -297,9 +300,11 @@ def components(links: DataFrame) -> DataFrame:
     """node and component, its smallest connected node, for links (a, b).
 
     Each round, a node takes the smallest label among its own and its neighbours', and then that label's own
-    label, so labels travel twice as far each time. Every round is written to the shared folder.
+    label, so labels travel twice as far each time. Every round is written to the shared folder. So are the links
+    before they are mirrored: both directions of a link must come from one computation, or a node could be lost.
     """
-    both = materialize(links.filter("a != b").union(links.filter("a != b").select("b", "a")).distinct(), "links")
+    once = materialize(links.filter("a != b"), "links")
+    both = materialize(once.union(once.select("b", "a")).distinct(), "links")
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("component")), "components")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))

@@ -3,6 +3,8 @@
 import random
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,29 @@ def test_a_cell_split_into_blocks_finds_the_same_groups(spark, texts, monkeypatc
     assert sorted(jaccard_join.similar_documents(table(spark, texts)).collect()) == whole
 
 
+def test_links_do_not_depend_on_the_order_of_arrival(spark):
+    """Without coalesced partitions, the sets of a cell arrive from several tasks."""
+    cells = spark.range(40).select(F.lit(1).cast("long").alias("centre"), ((F.col("id") * 7 + 3) % 40).alias("set"))
+    same = np.arange(30, dtype=np.uint64).tobytes()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = jaccard_join._link(cells, cells.select("set", F.lit(same).alias("content")), 80).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, links)) == [(i, 0) for i in range(1, 40)]
+
+
+def test_links_that_turn_round_when_computed_again_lose_no_node(spark):
+    def either_way(batches):
+        for batch in batches:
+            a = batch["id"].to_pylist()
+            pairs = [(2 * i, 2 * i + 1)[:: random.SystemRandom().choice((1, -1))] for i in a]
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*pairs)], ["a", "b"])
+
+    links = spark.range(200).mapInArrow(either_way, "a long, b long")
+    assert sorted(map(tuple, jaccard_join.components(links).collect())) == [(i, i - i % 2) for i in range(400)]
+
+
 def test_repeated_passages(spark, texts):
     first = {}
     split = {i: (t or "").encode().split() for i, t in texts.items()}
