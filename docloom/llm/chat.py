@@ -5,7 +5,8 @@ break, ``text[/INST]``. A text may itself contain these control strings. Every t
 therefore rendered, parsed again and compared with its source; where they differ, a
 backslash is put inside each control string of the text (``<\/s>``), one more than it
 already has, which the parser takes out again. Texts without control strings stay as
-they are.
+they are. A role is written on one line: a line break in it becomes ``<n>``, and a role
+that holds ``<n>`` itself is escaped in the same way.
 
 Null texts and roles count as empty. Turns are ordered by ``turn``, null first, then by
 role and text, so that ties have one order; repeated rows are repeated turns. A null
@@ -22,8 +23,8 @@ ASSISTANT = "assistant"
 CONTROL = r"(\[|<)(\\*)(/?(?:INST\]|s>))"
 ESCAPED = r"(\[|<)\\(\\*)(/?(?:INST\]|s>))"
 TURN = r"\[INST\]([^\n]*)\n([\s\S]*?)\[/INST\]|<s>([\s\S]*?)</s>"
-#: A role is written on one line.
-ROLE_BREAK, ROLE_BREAK_AS = "\n", " "
+#: What stands for a line break in a role, and the same with escapes.
+BREAK, BREAKS, ESCAPED_BREAK = "<n>", r"<(\\*)n>", r"<\\(\\*)n>"
 
 
 def escape(text: Column) -> Column:
@@ -34,18 +35,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(F.regexp_replace(escape(role), BREAKS, r"<\\$1n>"), F.lit("\n"), F.lit(BREAK))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.regexp_replace(F.replace(role, F.lit(BREAK), F.lit("\n")), ESCAPED_BREAK, "<$1n>"))
+
+
 def render_turn(role: Column, text: Column) -> Column:
     other = F.concat(F.lit("[INST]"), role, F.lit("\n"), text, F.lit("[/INST]"))
     return F.when(role == ASSISTANT, F.concat(F.lit("<s>"), text, F.lit("</s>"))).otherwise(other)
 
 
 def parse(rendered: Column) -> Column:
-    """Turns (role, text) of a rendered conversation, texts unescaped."""
+    """Turns (role, text) of a rendered conversation, unescaped."""
 
     def turn(whole: Column) -> Column:
         spoken = whole.startswith("<s>")
         head = F.when(spoken, F.lit(3)).otherwise(F.locate("\n", whole))
-        role = F.when(spoken, F.lit(ASSISTANT)).otherwise(unescape(F.substring(whole, F.lit(7), head - 7)))
+        role = F.when(spoken, F.lit(ASSISTANT)).otherwise(unescape_role(F.substring(whole, F.lit(7), head - 7)))
         tail = F.when(spoken, F.lit(4)).otherwise(F.lit(7))
         return F.struct(role.alias("role"), unescape(F.substring(whole, head + 1, F.length(whole) - head - tail)).alias("text"))
 
@@ -58,7 +67,7 @@ def render(turns: Column) -> Column:
     def turn(t: Column) -> Column:
         plain = render_turn(t["role"], t["text"])
         same = parse(plain) == F.array(F.struct(t["role"].alias("role"), t["text"].alias("text")))
-        role = F.when(t["role"] == ASSISTANT, t["role"]).otherwise(escape(t["role"]))
+        role = F.when(t["role"] == ASSISTANT, t["role"]).otherwise(escape_role(t["role"]))
         return F.when(same, plain).otherwise(render_turn(role, escape(t["text"])))
 
     return F.array_join(F.transform(turns, turn), "")
@@ -78,7 +87,7 @@ def loss_spans(rendered: Column) -> Column:
 
 def format_conversations(rows: DataFrame) -> DataFrame:
     """conv_id and ``formatted``, one row per conversation, from rows of (conv_id, turn, role, text)."""
-    role = F.replace(F.coalesce("role", F.lit("")), F.lit(ROLE_BREAK), F.lit(ROLE_BREAK_AS))
+    role = F.coalesce("role", F.lit(""))
     turn = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("_turns"))
     return turns.select("conv_id", render(F.col("_turns")).alias("formatted"))

@@ -52,6 +52,15 @@ def test_conversations_read_back_as_they_were(spark):
         assert r["loss_text"] == "".join(text for role, text in own if role == "assistant")
 
 
+def test_roles_with_line_breaks_read_back_as_they_were(spark):
+    """The turns are made up for the test."""
+    roles = ["a\nb", "\n", "<n>", "<\\n>\n", "<\n<n>", "\\\nn>", "assistant\n", "[INST]\n</s>", "a\r\nb", "user"]
+    rows = spark.createDataFrame([(1, t, role, f"text\n{t}") for t, role in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    back = chat.read_conversations(chat.format_conversations(rows)).first()
+    assert [tuple(t) for t in back["turns"]] == [(role, f"text\n{t}") for t, role in enumerate(roles)]
+    assert back["formatted"].endswith("[INST]user\ntext\n9[/INST]") and back["loss_text"] == ""
+
+
 def test_fingerprints_recover_what_differs(spark):
     rng = random.Random(6)
     line = lambda: "".join(rng.choices("abcdefgh ", k=rng.randint(1, 60)))
