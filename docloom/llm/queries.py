@@ -51,7 +51,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the WARC bundles that this call writes."""
     folder = new_run_dir(spark, "warc")
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    return warc.read(warc.write(read_table(spark, data_dir, "pages"), folder))
+    return warc.read(warc.write(read_table(spark, data_dir, "pages"), folder)).drop("url", "payload")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

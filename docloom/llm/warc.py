@@ -13,7 +13,7 @@ Bundles lie in the folder that the caller names, which all executors must share:
 or a location that pyarrow can write. A file gets its final name when it is complete, and the index lists only
 files of successful tasks, so a lost executor's half-written or repeated bundles are never read.
 
-A null html counts as an empty payload, and a null url as an empty one. Pages that share a ``page_id``
+A null html counts as an empty payload, and a null url as an empty one. Line breaks in a url are percent-encoded. Pages that share a ``page_id``
 are separate records. An empty table makes no bundle.
 """
 
@@ -39,7 +39,7 @@ FRAME_BYTES, BUNDLE_BYTES = 256 * 1024, 64 * 1024 * 1024
 SEEKABLE, SKIPPABLE = 0x8F92EAB1, 0x184D2A5E
 DATE = "2026-01-01T00:00:00Z"
 INDEX = "page_id long, bundle string, frame int, offset long"
-RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
 def _record(page_id: int, url: str, html: bytes, digest: str, original: int | None) -> bytes:
@@ -109,15 +109,16 @@ def frames(file: pa.NativeFile) -> list[tuple[int, int]]:
     return found
 
 
-def records(plain: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record of an unpacked frame."""
-    at = 0
-    while at < len(plain):
-        end = plain.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in plain[at:end].decode().split("\r\n")[1:])
-        size = int(fields["Content-Length"])
-        yield fields, plain[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+def record(plain: bytes, at: int) -> tuple[dict[str, str], bytes, bytes]:
+    """Header fields, HTTP header and payload of the record that starts at ``at`` in an unpacked frame."""
+    end = plain.index(b"\r\n\r\n", at)
+    fields = dict(line.split(": ", 1) for line in plain[at:end].decode().split("\r\n")[1:])
+    http, _, payload = plain[end + 4 : end + 4 + int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    return fields, http, payload
+
+
+def _digest(payload: bytes) -> str:
+    return b32encode(sha1(payload).digest()).decode()
 
 
 def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -136,8 +137,7 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
         for batch in batches:
             for page_id, url, html, original in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html", "original"))):
                 payload = html.encode()
-                digest = b32encode(sha1(payload).digest()).decode()
-                index.append((page_id, bundle.path, *bundle.add(_record(page_id, url, payload, digest, original))))
+                index.append((page_id, bundle.path, *bundle.add(_record(page_id, url, payload, _digest(payload), original))))
                 if bundle.plain >= BUNDLE_BYTES:
                     yield _closed(bundle, index)
                     bundle, index = Bundle(folder), []
@@ -154,28 +154,34 @@ def _closed(bundle: Bundle, index: list[tuple]) -> pa.RecordBatch:
 
 
 def read(index: DataFrame) -> DataFrame:
-    """Every record of the bundles that an index lists, one task for each group of frames.
+    """The records that an index lists, and no others; a frame with several of them is unpacked once.
 
-    Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
+    Returns page_id, url, payload, payload_bytes, payload_digest, record_type and refers_to. Size and digest of a
+    response are those of the payload as read. A revisit has no payload, and states those of the page it refers to.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, number in zip(batch["bundle"].to_pylist(), batch["frame"].to_pylist()):
+            for path, number, offsets in zip(*(batch[c].to_pylist() for c in ("bundle", "frame", "offsets"))):
                 fs, local = pafs.FileSystem.from_uri(path)
                 with fs.open_input_file(local) as file:
                     start, packed = frames(file)[number]
                     file.seek(start)
                     plain = zstandard.ZstdDecompressor().decompress(file.read(packed))
                 rows = []
-                for fields, block in records(plain):
-                    http = block[: block.index(b"\r\n\r\n")].decode()
+                for at in offsets:
+                    fields, http, payload = record(plain, at)
                     referred = fields.get("WARC-Refers-To")
-                    rows.append((_page(fields["WARC-Record-ID"]), int(http.rpartition("Content-Length: ")[2]), fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"], _page(referred) if referred else None))
-                kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-
-    return index.select("bundle", "frame").distinct().mapInArrow(run, RECORD)
+                    if fields["WARC-Type"] == "response":
+                        found = payload, len(payload), _digest(payload)
+                    else:
+                        found = None, int(http.rpartition(b"Content-Length: ")[2]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                    rows.append((_page(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], *found, fields["WARC-Type"], _page(referred) if referred else None))
+                kinds = (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64())
+                names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    return index.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets")).mapInArrow(run, RECORD)
 
 
 def _page(record_id: str) -> int | None:

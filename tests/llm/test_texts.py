@@ -33,11 +33,26 @@ def test_pages_survive_the_archive(spark, tmp_path, monkeypatch):
     got = {r["page_id"]: r for r in warc.read(index).collect()}
     for i, h in html.items():
         payload, last = (h or "").encode(), max(j for j in html if (html[j] or "") == (h or ""))
-        expected = (i, len(payload), b32encode(sha1(payload).digest()).decode(), "response" if i == last else "revisit", None if i == last else last)
+        kind = ("response", None) if i == last else ("revisit", last)
+        url = "" if i == 6 else f"http://a/{i}%0D%0A"
+        expected = (i, url, payload if i == last else None, len(payload), b32encode(sha1(payload).digest()).decode(), *kind)
         assert tuple(got[i]) == expected
     assert warc.read(warc.write(pages.limit(0), f"file://{tmp_path}")).count() == 0
 
 
+def test_reading_looks_at_the_payload_and_only_at_the_pages_asked_for(spark, tmp_path, monkeypatch):
+    """One payload is damaged on purpose, after its headers were made."""
+    whole = warc._record
+    monkeypatch.setattr(warc, "_record", lambda *page: whole(*page).replace(b"good", b"evil"))
+    pages = spark.createDataFrame([(i, f"http://a/{i}", text) for i, text in enumerate(("one", "good", "two"))], "page_id long, url string, html string").coalesce(1)
+    bundle, index = warc.Bundle(f"file://{tmp_path}"), []
+    for page_id, url, html in pages.collect():
+        index.append((page_id, bundle.path, *bundle.add(warc._record(page_id, url, html.encode(), warc._digest(html.encode()), None))))
+    bundle.close()
+    rows = warc.read(spark.createDataFrame(index, warc.INDEX).filter("page_id = 1")).collect()
+    assert [(r["page_id"], r["payload"], r["payload_digest"]) for r in rows] == [(1, b"evil", warc._digest(b"evil"))]
+
+
 def test_conversations_read_back_as_they_were(spark):
     rng = random.Random(4)
     parts = ["[INST]", "[/INST]", "<s>", "</s>", "<\\/s>", "[\\\\INST]", "\\", "<", "[", "\n", "a", " "]
