@@ -6,8 +6,9 @@ Zstandard can unpack a bundle as a whole; one that knows the seek table unpacks
 record it wants. The index of a run maps each record to its bundle, frame and offset within the frame.
 
 Of pages with equal payloads, the one with the largest ``page_id`` is stored as a ``response``, the others as
-``revisit`` records that name it. Which page that is comes from an aggregate over digests, so a payload
-shared by a third of all pages meets in no single task.
+``revisit`` records that name it. Which page that is comes from an aggregate over digests. Pages
+with one digest are dealt out by a salt as well, and the aggregate has a row for each salt that occurs, so a
+payload shared by a third of all pages meets in no single task.
 
 Bundles lie in the folder that the caller names, which all executors must share: a local or mounted path,
 or a location that pyarrow can write. A file gets its final name when it is complete, and the index lists only
@@ -36,6 +37,8 @@ from docloom.sources.tables import materialize
 
 #: Plain bytes of records that share a frame, and of frames that share a bundle.
 FRAME_BYTES, BUNDLE_BYTES = 256 * 1024, 64 * 1024 * 1024
+#: Parts into which the pages with one payload are dealt at most.
+SALTS = 1024
 SEEKABLE, SKIPPABLE = 0x8F92EAB1, 0x184D2A5E
 DATE = "2026-01-01T00:00:00Z"
 INDEX = "page_id long, bundle string, frame int, offset long"
@@ -128,9 +131,11 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """
     html = F.coalesce("html", F.lit(""))
     digested = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), F.sha1(html).alias("digest"))
-    kept = digested.groupBy("digest").agg(F.max("page_id").alias("original"))
+    digested = digested.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
+    parts = digested.groupBy("digest", "salt").agg(F.max("page_id").alias("largest"))
+    kept = parts.groupBy("digest").agg(F.max("largest").alias("original"), F.collect_list("salt").alias("salts")).select("digest", "original", F.explode("salts").alias("salt"))
     revisits = (F.octet_length("html") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("original"))
-    placed = digested.join(kept, "digest").withColumn("original", F.when(revisits, F.col("original")))
+    placed = digested.join(kept, ["digest", "salt"]).withColumn("original", F.when(revisits, F.col("original")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle, index = Bundle(folder), []

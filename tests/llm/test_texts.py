@@ -53,6 +53,19 @@ def test_reading_looks_at_the_payload_and_only_at_the_pages_asked_for(spark, tmp
     assert [(r["page_id"], r["payload"], r["payload_digest"]) for r in rows] == [(1, b"evil", warc._digest(b"evil"))]
 
 
+def test_pages_with_one_payload_are_written_by_several_tasks(spark, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        index = warc.write(spark.range(200).selectExpr("id as page_id", "'u' as url", "'same' as html"), f"file://{tmp_path}")
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert index.count() == 200 and index.select("bundle").distinct().count() > 4
+    assert [r["page_id"] for r in warc.read(index).filter("record_type = 'response'").collect()] == [199]
+
+
 def test_conversations_read_back_as_they_were(spark):
     rng = random.Random(4)
     parts = ["[INST]", "[/INST]", "<s>", "</s>", "<\\/s>", "[\\\\INST]", "\\", "<", "[", "\n", "a", " "]
