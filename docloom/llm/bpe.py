@@ -7,7 +7,9 @@ time, so all words that are new in a batch are checked with one vectorised look-
 failing pair are merged exactly.
 
 Null texts count as empty and have no tokens. Special tokens are found in the text, as the
-vocabulary's own library does it.
+vocabulary's own library does it. A long word, such as a run of a million letters, takes little more time for each
+letter than a short one. Repeated rows are encoded as often as they occur, an empty table gives no rows, and further
+columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -24,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 
 WORDS = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words whose tokens a task remembers, and characters of text encoded at a time.
+#: Words whose tokens a task remembers (and pairs of tokens that it has checked), and characters of text encoded at a time.
 REMEMBERED, AT_A_TIME = 1_500_000, 1_000_000
 
 
@@ -59,19 +62,25 @@ class Tokenizer:
         self.pairs: dict[int, bool] = {}
 
     def merge(self, word: bytes) -> list[int]:
-        """The tokens of a word by merging its pairs in the order of their ranks."""
-        rank, never = self.ranks.get, len(self.ranks)
-        parts = [word[i : i + 1] for i in range(len(word))]
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), never)
-        return [self.ids[part] for part in parts]
+        """The tokens of a word by merging its pairs in the order of their ranks, the first of equal ones before the others."""
+        rank, size = self.ranks.get, len(word)
+        parts: list[bytes | None] = [word[i : i + 1] for i in range(size)]
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [(found, at) for at, pair in enumerate(zip(parts, parts[1:])) if (found := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            found, at = heappop(waiting)
+            right = after[at]
+            if parts[at] is None or right == size or rank((parts[at], parts[right])) != found:
+                continue  # one of the two has been merged since
+            parts[at] += parts[right]
+            parts[right], after[at] = None, after[right]
+            if after[at] < size:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < size and (found := rank((parts[left], parts[right]))) is not None:
+                    heappush(waiting, (found, left))
+        return [self.ids[part] for part in parts if part is not None]
 
     def propose(self, word: bytes) -> list[int]:
         """The tokens of a word by taking the longest one each time."""
@@ -90,8 +99,10 @@ class Tokenizer:
             self.pairs[pair] = self.merge(self.texts[left] + self.texts[right]) == [left, right]
         return self.pairs[pair]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the tokens of new words: propose, check every pair, merge where a pair fails."""
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The tokens of each word: propose, check every pair, merge where a pair fails."""
+        if len(self.pairs) > REMEMBERED:
+            self.pairs = {}
         raw = [word.encode() for word in words]
         proposed = [self.propose(word) for word in raw]
         tokens = np.fromiter(chain.from_iterable(proposed), np.int64)
@@ -101,7 +112,7 @@ class Tokenizer:
         fits = np.fromiter(map(self._fits, pairs.tolist()), bool, len(pairs))
         for i in np.unique(word_of[1:][inside][~fits[at]]).tolist():
             proposed[i] = self.merge(raw[i])
-        self.words.update(zip(words, map(tuple, proposed)))
+        return proposed
 
     def split(self, text: str) -> list[str]:
         if self.splits is None or not any(special in text for special in self.special):
@@ -122,7 +133,8 @@ class Tokenizer:
             known = [list(map(self.words.get, words)) for words in split]
             unknown = [i for i, tokens in enumerate(known) if None in tokens]
             if unknown:
-                self.learn(list({word for i in unknown for word, tokens in zip(split[i], known[i]) if tokens is None}))
+                new = list({word for i in unknown for word, tokens in zip(split[i], known[i]) if tokens is None})
+                self.words.update(zip(new, map(tuple, self.encode_words(new))))
             for i in unknown:
                 known[i] = map(self.words.__getitem__, split[i])
             for tokens in known:
@@ -134,22 +146,22 @@ class Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
+def shared_tokenizer(definition: str) -> Tokenizer:
     """A worker's tokenizer, which remembers words from one task to the next."""
     return Tokenizer(definition)
 
 
-def _definition(path: str) -> str:
+def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every document."""
-    definition = docs.sparkSession.sparkContext.broadcast(_definition(path))
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = shared_tokenizer(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -161,12 +173,12 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Encode every document, decode its tokens, and return digests of both: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    definition = docs.sparkSession.sparkContext.broadcast(_definition(path))
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import sha256
 
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = shared_tokenizer(definition.value)
         decimal = {i: str(i) for i in tokenizer.texts}
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.llm import bpe, exact_dedup, jaccard_join, mixing, passages, quality, toxicity, warc
+from docloom.llm import bpe, exact_dedup, jaccard_join, lexical_search, mixing, packing, passages, quality, toxicity, vector_codes, warc
 from docloom.llm.labelled import held_out
-from docloom.sources.tables import new_run_dir, read_table
+from docloom.sources.tables import materialize, new_run_dir, read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a training mix takes of each document, at target weights for the sources."""
     return mixing.mix(_documents(spark, data_dir))
+
+
+def vector_codes_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with what the codes lose for it and for its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = vector_codes.learn(vectors)
+    coded = materialize(vector_codes.encode(vectors, books, keep=("label",)), "vector-codes")
+    coded = vector_codes.with_group_error(coded, "label")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, to see what of it the corpus holds."""
+    return lexical_search.search(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    pieces = packing.pack(_documents(spark, data_dir), bpe.tokenizer_file())
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
