@@ -16,9 +16,11 @@ they occur, an empty table gives no rows, and further columns are ignored, whate
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -109,30 +111,13 @@ def _cut(pieces: list[Piece], size: int) -> list[Piece]:
     return taken
 
 
-class Encoder:
-    """Encodes texts to bytes, four a token, and remembers the bytes of each word."""
-
-    def __init__(self, tokenizer: bpe.Tokenizer, last: int):
-        self.tokenizer, self.last = tokenizer, last.to_bytes(WIDE, "little")
-        self.words = self._special()
-
-    def _special(self) -> dict[str, bytes]:
-        return {text: np.array(ids, "<u4").tobytes() for text, ids in self.tokenizer.special.items()}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The tokens of each text and the token that ends it."""
-        if len(self.words) > bpe.REMEMBERED:
-            self.words = self._special()
-        for text in texts:
-            words = self.tokenizer.split(text)
-            try:
-                found = b"".join(map(self.words.__getitem__, words))
-            except KeyError:
-                new = list({word for word in words if word not in self.words})
-                for word, ids in zip(new, self.tokenizer.encode_words(new)):
-                    self.words[word] = np.array(ids, "<u4").tobytes()
-                found = b"".join(map(self.words.__getitem__, words))
-            yield found + self.last
+@lru_cache(maxsize=1)
+def _encoding(definition: str) -> tiktoken.Encoding:
+    """A worker's encoder. The ids of a byte-level BPE vocabulary follow the order of its merges, so they serve as ranks."""
+    vocabulary = bpe.Tokenizer(definition)
+    special = {text: i for text, (i,) in vocabulary.special.items()}
+    ranks = {token: i for token, i in vocabulary.ids.items() if i not in special.values()}
+    return tiktoken.Encoding("packing", pat_str=bpe.WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pack(docs: DataFrame, path: str, length: int = LENGTH, last: int = 0) -> DataFrame:
@@ -146,12 +131,13 @@ def pack(docs: DataFrame, path: str, length: int = LENGTH, last: int = 0) -> Dat
     kind = docs.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(bpe.shared_tokenizer(definition.value), last), Packer(length)
+        encoding, packer, end = _encoding(definition.value), Packer(length), last.to_bytes(WIDE, "little")
         number = TaskContext.get().partitionId() << 40  # the same rows get the same numbers if a task runs again
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                for doc_id, tokens in zip(part["doc_id"].to_pylist(), encoder.encode([text or "" for text in part["text"].to_pylist()])):
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                    tokens = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     packer.add((doc_id, len(tokens) // WIDE), tokens)
                 yield _rows(packer.closed, number, to_arrow_type(kind))
                 number, packer.closed = number + len(packer.closed), []
