@@ -50,8 +50,15 @@ def search(
     from_: int = 0,
     size: int = DEFAULT_SIZE,
     round_scores: int | None = SCORE_DECIMALS,
+    after: tuple[float, str] | None = None,
 ) -> SearchResult:
-    """Search a collection. Returns lazy DataFrames; nothing is collected."""
+    """Search a collection. Returns lazy DataFrames; nothing is collected.
+
+    ``after`` is the (score, _id) of the last hit seen: the page then starts behind it, ranked from 1, so that deep pages
+    cost no more than the first. It holds for hits ordered by score.
+    """
+    if after and sort:
+        raise ValueError("a cursor of score and _id needs hits ordered by score")
     compiled = (query or MatchAll()).compile(docs)
     matched = docs.filter(compiled.predicate)
     if sort:
@@ -65,7 +72,10 @@ def search(
         summary = matched.agg(F.count("*").alias("total"), F.max("_raw_score").alias("max_score"))
         matched = matched.withColumn("_score", score).drop("_raw_score")
         order = score_order()
-    hits = page(matched, order, from_, size)
+    behind = matched
+    if after:
+        behind = matched.filter((F.col("_score") < after[0]) | ((F.col("_score") == after[0]) & (F.col("_id") > after[1])))
+    hits = page(behind, order, from_, size)
     return SearchResult(matched, hits, summary, compiled.terms)
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions import text
 from docloom.operators import batch_search as B
-from docloom.operators import postings as P
-from docloom.sources.tables import doc_actions, materialize, search_requests, user_docs
+from docloom.sources.tables import doc_actions, materialize, read_table, search_requests, user_docs
 
 
 def _run(spark: SparkSession, data_dir: str) -> B.BatchSearch:
@@ -20,6 +19,14 @@ def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.pages(_run(spark, data_dir)).drop("sig")
 
 
+def search_after_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls for one page of a ranked search each, which starts after the caller's (score, _id) cursor."""
+    calls = read_table(spark, data_dir, "page_calls").withColumn("query_id", F.col("call_id"))
+    # The cursor decides where a page starts, so the requests themselves skip nothing.
+    found = B.run(user_docs(spark, data_dir), calls.withColumn("page_from", F.lit(None).cast("int")))
+    return B.pages_after(found, calls)
+
+
 def batch_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: total hits and best score over all matches, and whether its bounds are valid."""
     return B.summaries(_run(spark, data_dir))
@@ -43,24 +50,16 @@ def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_term_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bio query token found in no bio: the most common bio term within one edit."""
-    docs = user_docs(spark, data_dir)
+    dictionary = B.analyse(user_docs(spark, data_dir).withColumn("age", F.lit(None)), ("bio",)).dictionary
     reqs = search_requests(spark, data_dir).filter(F.col("field") == "bio")
-    qtok = reqs.select(F.explode(F.array_distinct(text.tokens(F.col("q")))).alias("token")).distinct()
-    doc_terms = P.field_tokens(docs, ["bio"]).select("field", F.explode(F.array_distinct("tk")).alias("term"))
-    known = doc_terms.select(F.col("term").alias("token")).distinct()
-    missing = qtok.join(known, "token", "left_anti")
+    tokens = reqs.select(F.explode(text.tokens(F.col("q"))).alias("token")).distinct()
+    missing = tokens.join(dictionary.select(F.col("term").alias("token")), "token", "left_anti")
     queries = missing.select(F.col("token").alias("key"), F.lit("bio").alias("field"), F.col("token").alias("q"))
-    # Every candidate within one edit (no cap), then the most frequent one per token.
-    cands = B.fuzzy_expansions(queries, doc_terms, max_expansions=2**31 - 1)
-    cands = cands.filter(F.col("edits") <= 1)
-    dfs = doc_terms.join(cands.select("field", "term").distinct(), ["field", "term"], "left_semi").groupBy("term").agg(
-        F.count("*").alias("df")
-    )
-    scored = cands.join(dfs, "term")
-    w = Window.partitionBy("key").orderBy(F.col("df").desc(), F.col("term").asc())
-    top = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    out = missing.join(top.select(F.col("key").alias("token"), F.col("term").alias("suggestion"), F.col("df").alias("suggestion_df")), "token", "left")
-    return out.select("token", "suggestion", F.col("suggestion_df").cast("bigint"))
+    order = [F.desc("df"), F.asc("term")]
+    # Any term of one character is one edit from any other, so only the most frequent of them matters.
+    near = B.near_terms(queries, dictionary, dictionary.filter(F.length("term") == 1).orderBy(*order).limit(1))
+    top = near.withColumn("_r", F.row_number().over(Window.partitionBy("key").orderBy(*order))).filter("_r = 1")
+    return missing.join(top.select(F.col("key").alias("token"), F.col("term").alias("suggestion"), F.col("df").alias("suggestion_df")), "token", "left")
 
 
 def _normalized_q(reqs: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def repeated_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the chosen searches are answered, each by its first request.
     top = materialize(sent.orderBy(*order).limit(20), "repeated-searches")
     chosen = requests.join(F.broadcast(top.select(F.col("first.query_id").alias("query_id"))), "query_id", "left_semi")
-    top = top.join(B.run(user_docs(spark, data_dir), chosen).summary, "sig", "left")
+    top = top.join(B.totals(B.run(user_docs(spark, data_dir), chosen)), "sig", "left")
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("first.field").alias("field"),

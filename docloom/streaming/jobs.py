@@ -196,9 +196,10 @@ def search_stream(
     schema = spark.read.parquet(requests_path).schema
     stream = read_stream(spark, requests_path, schema, files_per_batch)
     root = f"{out_dir}/answers"
+    collection = B.analyse(docs)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        V.write_version(B.pages(B.run(docs, df)).drop("sig"), root, epoch)
+        V.write_version(B.pages(B.run(collection, df)).drop("sig"), root, epoch)
 
     _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
     done = V.versions(spark, root)

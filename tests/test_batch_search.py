@@ -3,11 +3,15 @@
 import collections
 import math
 import os
+import tempfile
 
 import duckdb
 import regex
 
 from docloom.operators import batch_search as B
+from docloom.operators import query as Q
+from docloom.operators import search as S
+from docloom.plans import log_analytics
 
 TOKEN = regex.compile(r"\p{Han}|[[\p{L}\p{Nd}\p{M}]--\p{Han}]+", regex.V1)
 FIELDS = ("name", "sex", "bio")
@@ -99,3 +103,46 @@ def test_requests_without_tokens_or_with_broken_bounds_match_nothing(spark):
     found = B.run(docs, requests)
     assert {r["query_id"]: r["total"] for r in B.summaries(found).collect()} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0}
     assert {r["query_id"]: r["reason"] for r in B.zero_hits(found).collect()} == {1: "no_match", 2: "no_match", 3: "bad_bound", 5: "empty_query"}
+
+
+def test_pages_after_a_cursor_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    calls = spark.read.parquet(f"{folder}/page_calls.parquet")
+    cursors = {r["call_id"]: (r["after_score"], r["after_id"], 10 if r["page_size"] is None else r["page_size"]) for r in calls.collect()}
+    asked = calls.selectExpr("call_id as query_id", "field", "mode", "q", "age_from", "age_to", "null as page_from", "1000000 as page_size")
+    with tempfile.TemporaryDirectory() as work:
+        asked.toPandas().to_parquet(f"{work}/search_requests.parquet")
+        os.symlink(f"{folder}/user_docs.parquet", f"{work}/user_docs.parquet")
+        ranking = {call: page for call, (_, _, page) in brute_force(work).items()}
+    got = collections.defaultdict(list)
+    for r in log_analytics.search_after_page(spark, folder).collect():
+        got[r["call_id"]].append((r["rank"], r["_id"], r["_score"]))
+    found = 0
+    for call, (score, last, size) in cursors.items():
+        hits = [(d, s) for _, d, s in ranking[call]]
+        if score is not None and last is not None and not math.isnan(score):
+            hits = [(d, s) for d, s in hits if s < score or (s == score and d > last)]
+        expected = [(i, d) for i, (d, _) in enumerate(hits[:size], 1)]
+        assert [(rank, d) for rank, d, _ in sorted(got.get(call, []))] == expected, call
+        found += len(expected)
+    assert found > 300
+
+
+def test_walking_the_pages_gives_every_hit_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/user_docs.parquet").cache()
+    query = Q.Bool(must=[Q.Match("sex", "男")], must_not=[Q.Match("age", 22)], should=[Q.Match("name", "王")])
+    whole = [(r["_id"], r["_score"]) for r in S.search(docs, query, size=1_000).hits.collect()]
+    walked, after = [], None
+    while page := S.search(docs, query, size=40, after=after).hits.orderBy("rank").collect():
+        walked += [(r["_id"], r["_score"]) for r in page]
+        after = page[-1]["_score"], page[-1]["_id"]
+    assert walked == whole and len(whole) > 80
+
+    request = (1, "sex", "match", "男", None, None, None, None)
+    bs = B.run(docs, spark.createDataFrame([request], "query_id long, field string, mode string, q string, age_from string, age_to string, page_from int, page_size int"))
+    walked, after = [], (None, None)
+    while page := B.pages_after(bs, spark.createDataFrame([(1, 1, *after, 50)], "query_id long, call_id long, after_score double, after_id string, page_size int")).orderBy("rank").collect():
+        walked += [r["_id"] for r in page]
+        after = page[-1]["_score"], page[-1]["_id"]
+    assert sorted(walked) == sorted(r["_id"] for r in docs.filter("sex = '男'").collect())
