@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docloom.operators import replay as R
 from docloom.operators import writes as W
-from docloom.sources.collections import publish, write_rows
+from docloom.sources.collections import create_table, fresh_name, publish, write_rows
 from docloom.sources.tables import doc_actions, new_run_dir, user_docs
 
 # Point in time for the as-of rebuild: actions issued before it are applied.
@@ -106,7 +106,7 @@ def bulk_replay_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     base, log = user_docs(spark, data_dir), doc_actions(spark, data_dir)
     # The collection and the report share one prepared copy of the actions.
     actions = R.prepare_actions(log, ids_in_use(base, log))
-    publish(R.final_state(base, actions, prepared=True), f"{run}/collection")
+    create_table(R.final_state(base, actions, prepared=True), fresh_name("user_replayed"))
     report = write_rows(R.replay_report(base, actions, prepared=True), f"{run}/report")
     return report.select("seq", "op", "_id", "result", "failed")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,9 @@ from docloom.sources import collections as C
 from docloom.sources.tables import new_run_dir, user_docs
 
 
-def _fresh_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def collection_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the collection as a new table keyed by _id (never overwriting) and return it read back."""
-    return C.create_table(user_docs(spark, data_dir), _fresh_name("user_copy"))
+    return C.create_table(user_docs(spark, data_dir), C.fresh_name("user_copy"))
 
 
 def collection_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +23,14 @@ def collection_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a copy, drop it with its files, and confirm it existed before and is gone after."""
-    name = _fresh_name("user_drop")
+    name = C.fresh_name("user_drop")
     C.create_table(user_docs(spark, data_dir), name)
     return C.drop_table(spark, name)
 
 
 def collection_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a copy, let it be read as ``user_read`` and ``user_search``, and count the documents read through each alias."""
-    name = _fresh_name("user_aliased")
+    name = C.fresh_name("user_aliased")
     C.create_table(user_docs(spark, data_dir), name)
     for alias in ("user_read", "user_search"):
         C.add_alias(spark, name, alias)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.plans.changes import ids_in_use
 from docloom.sources import ingest as I
-from docloom.sources.collections import publish, write_rows
+from docloom.sources.collections import create_table, fresh_name, write_rows
 from docloom.sources.tables import doc_actions, ingest_lines, new_run_dir, user_docs
 
 
@@ -45,4 +45,15 @@ def json_ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_rows(parsed.filter(~F.col("accepted")).select("line_id", "batch_id", "body", "reason"), f"{run}/quarantine")
     coll, outcome = I.load(user_docs(spark, data_dir), parsed, ingest_ids_in_use(spark, data_dir))
     write_rows(outcome, f"{run}/outcome")
-    return publish(coll, f"{run}/collection")
+    return create_table(coll, fresh_name("user_loaded"))
+
+
+def schema_evolve_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every line with all the fields that it brings; the new collection has a typed column for each, read back as JSON."""
+    run = new_run_dir(spark, "schema_evolve_load")
+    lines = ingest_lines(spark, data_dir)
+    write_rows(I.rejects(lines), f"{run}/quarantine")
+    coll, outcome = I.load_all_fields(user_docs(spark, data_dir), lines, ingest_ids_in_use(spark, data_dir))
+    write_rows(outcome, f"{run}/outcome")
+    loaded = create_table(coll, fresh_name("user_evolved"))
+    return loaded.select("_id", I.as_json(loaded).alias("source"))

@@ -9,6 +9,8 @@ readable until it is dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,12 +44,19 @@ def create_table(df: DataFrame, name: str, buckets: int | None = None) -> DataFr
     return spark.table(name)
 
 
+def fresh_name(prefix: str) -> str:
+    """A table name that nothing uses yet."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def add_alias(spark: SparkSession, name: str, alias: str) -> None:
     """Let a stored collection be read under a further name; fail if a collection has that name.
 
     The alias is a view, so no rows are copied and later writes show through it. An alias of another collection
-    moves to this one.
+    moves to this one; a view that is no alias stays.
     """
+    if spark.catalog.tableExists(alias) and not alias_of(spark, alias):
+        raise FileExistsError(f"{alias} is a table or view of its own")
     spark.sql(f"CREATE OR REPLACE VIEW {alias} TBLPROPERTIES ('{ALIAS_OF}' = '{name}') AS SELECT * FROM {name}")
 
 
@@ -56,11 +65,17 @@ def remove_alias(spark: SparkSession, alias: str) -> None:
     spark.sql(f"DROP VIEW IF EXISTS {alias}")
 
 
+def alias_of(spark: SparkSession, name: str) -> str | None:
+    """The collection behind an alias; None if ``name`` is no alias."""
+    if spark.catalog.getTable(name).tableType != "VIEW":
+        return None
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(ALIAS_OF)
+
+
 def aliases(spark: SparkSession, name: str) -> list[str]:
     """The aliases of one collection, by name."""
     views = [row["viewName"] for row in spark.sql("SHOW VIEWS").filter("not isTemporary").collect()]
-    target = lambda view: {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}.get(ALIAS_OF)
-    return sorted(view for view in views if target(view) == name)
+    return sorted(view for view in views if alias_of(spark, view) == name)
 
 
 def drop_table(spark: SparkSession, name: str) -> DataFrame:

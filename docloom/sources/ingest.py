@@ -16,8 +16,11 @@ that is not one JSON object once surrounding white space is ignored is
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docloom.operators.ids import assign_ids
 
@@ -43,10 +46,12 @@ def json_object(body: Column) -> Column:
     """The body as a VARIANT if it is exactly one JSON object, else null.
 
     The parser stops after the first value, so the body is parsed as the first of two array elements: anything
-    that follows the object then breaks the array or adds elements.
+    that follows the object then breaks the array or adds elements. The second element is a digest of the body, which no
+    body can hold itself, so a body that closes the array is found out.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    alone = F.size(F.try_variant_get(v, "$", "array<variant>")) == 2
+    seal = F.sha2(body, 256)
+    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    alone = (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2) & F.try_variant_get(v, "$[1]", "string").eqNullSafe(seal)
     return F.when(alone & body.rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.try_variant_get(v, "$[0]", "variant"))
 
 
@@ -144,8 +149,7 @@ def auto_ids(lines: DataFrame, taken: DataFrame) -> DataFrame:
 def load(base: DataFrame, parsed: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply accepted lines as whole-body writes in ``line_id`` order.
 
-    Per id the latest line wins (a ``max`` over ``struct(line_id, ...)``, a
-    partial aggregate); a line without an id creates its own document.
+    Per id the latest line wins (``max_by``, a partial aggregate); a line without an id creates its own document.
     Returns (collection, per-line outcome ``line_id, _id, result`` with
     created, updated or rejected).
     """
@@ -153,7 +157,7 @@ def load(base: DataFrame, parsed: DataFrame, taken: DataFrame) -> tuple[DataFram
     ok = parsed.filter("accepted")
     gen = auto_ids(ok, taken).withColumnRenamed("_id", "_gen")
     ok = ok.join(gen, "line_id", "left").withColumn("target", F.coalesce(F.col("_id"), F.col("_gen")))
-    latest = ok.groupBy("target").agg(F.max(F.struct("line_id", *fields)).alias("w"), F.min("line_id").alias("first_line"))
+    latest = ok.groupBy("target").agg(F.max_by(F.struct(*fields), "line_id").alias("w"), F.min("line_id").alias("first_line"))
     stored = base.select("_id", F.lit(True).alias("_stored"), *fields)
     j = stored.join(latest.withColumnRenamed("target", "_id"), "_id", "full_outer")
     written = F.col("w").isNotNull()
@@ -170,3 +174,47 @@ def load(base: DataFrame, parsed: DataFrame, taken: DataFrame) -> tuple[DataFram
     )
     outcome_bad = parsed.filter(~F.col("accepted")).select("line_id", "_id", F.lit("rejected").alias("result"))
     return coll, outcome_ok.unionByName(outcome_bad)
+
+
+#: Column metadata that holds the JSON key, which the column's name cannot always be.
+JSON_KEY = "docloom.json_key"
+
+
+def _names_clash(kind: T.DataType) -> bool:
+    """Whether a type has an object with keys that differ only by case, which no table can store as columns."""
+    if isinstance(kind, T.ArrayType):
+        return _names_clash(kind.elementType)
+    if isinstance(kind, T.StructType):
+        names = {name.lower() for name in kind.names}
+        return len(names) < len(kind.names) or any(_names_clash(field.dataType) for field in kind)
+    return False
+
+
+def load_all_fields(base: DataFrame, lines: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``load``, but every further top-level key becomes a typed column; documents without it have null there.
+
+    A first pass over the lines infers the types (``infer_schema``), a second one loads them. Where a key has values of
+    several kinds, the column is text, and a value that is no string becomes its JSON text. Names of columns are unequal
+    even if case is ignored, so ``Name`` becomes ``Name_2`` next to ``name``; ``as_json`` gives the original keys back.
+    An object whose keys differ only by case is kept as a ``VARIANT``.
+    """
+    known = [(row["field"], row["type"]) for row in infer_schema(lines).orderBy("first_line_id", "field").collect()]
+    new = [(key, "VARIANT" if _names_clash(T.DataType.fromDDL(kind)) else kind) for key, kind in known if key not in COLLECTION_TYPES]
+    members = F.try_variant_get(json_object(F.col("body")), "$", "map<string,variant>")
+    values = {f"_new{i}": F.when(F.col("accepted"), F.try_variant_get(F.element_at(members, key), "$", kind)) for i, (key, kind) in enumerate(new)}
+    wider = base.withColumns({f"_new{i}": F.lit(None).cast(kind) for i, (_, kind) in enumerate(new)})
+    loaded, outcome = load(wider, parse_lines(lines).withColumns(values), taken)
+    names = {column.lower() for column in base.columns}
+    columns = []
+    for i, (key, _) in enumerate(new):
+        free = (name for n in count(1) if (name := (key or "_") + (f"_{n}" if n > 1 else "")).lower() not in names)
+        columns.append(F.col(f"_new{i}").alias(name := next(free), metadata={JSON_KEY: key}))
+        names.add(name.lower())
+    return loaded.select(*base.columns, *columns), outcome
+
+
+def as_json(collection: DataFrame) -> Column:
+    """A document's fields that are not null, as one JSON object with the keys that they were loaded from."""
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    fields = [quoted(field.name).alias(field.metadata.get(JSON_KEY, field.name)) for field in collection.schema if field.name != "_id"]
+    return F.to_json(F.struct(*fields))
