@@ -136,24 +136,12 @@ def final_state(base: DataFrame, actions: DataFrame, taken: DataFrame | None = N
     return apply_summaries(base, summaries, fields)
 
 
-def replay_report(
-    base: DataFrame,
-    actions: DataFrame,
-    taken: DataFrame | None = None,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    prepared: bool = False,
-) -> DataFrame:
-    """One row per action (distinct ``seq``): ``seq, batch_id, ts, op, _id, result, failed``.
+def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every valid action (distinct ``seq``) with its ``chunk`` and its document as it was just before.
 
-    Results: ``created``/``updated`` for index, ``updated``/``noop``/
-    ``document_missing`` for update, ``deleted``/``not_found`` for delete,
-    ``invalid`` for an unknown op or a missing id. Failed: document_missing
-    and invalid.
+    ``alive`` tells whether the document existed, ``was_<field>`` has its values (only where it did).
     """
     fields = doc_fields(base)
-    # Deduplicated actions with their targets feed four branches below: computed once.
-    a = actions if prepared else prepare_actions(actions, _known_ids(base, actions) if taken is None else taken)
-    valid = a.filter("valid")
     bounds = valid.agg(
         F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).alias("b")
     ).scalar()
@@ -188,13 +176,35 @@ def replay_report(
     x = x.withColumn("_br", F.greatest(F.col("r0"), F.max("reset").over(inner)))
     for f in fields:
         x = x.withColumn(f"_bs_{f}", F.greatest(F.col(f"s0_{f}"), F.max(f"set_{f}").over(inner)))
-    alive = F.coalesce(F.col("_br.alive"), F.lit(False))
     before = field_values(fields, F.col("_br"), {f: F.col(f"_bs_{f}") for f in fields})
-    sets = F.coalesce(F.col("set_fields"), F.array().cast("array<string>"))
+    return x.select(
+        "target", "chunk", "seq", "batch_id", "ts", "op", "doc", F.coalesce("set_fields", F.array().cast("array<string>")).alias("set_fields"),
+        F.coalesce(F.col("_br.alive"), F.lit(False)).alias("alive"), *[value.alias(f"was_{f}") for f, value in zip(fields, before)],
+    )
+
+
+def replay_report(
+    base: DataFrame,
+    actions: DataFrame,
+    taken: DataFrame | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    prepared: bool = False,
+) -> DataFrame:
+    """One row per action (distinct ``seq``): ``seq, batch_id, ts, op, _id, result, failed``.
+
+    Results: ``created``/``updated`` for index, ``updated``/``noop``/
+    ``document_missing`` for update, ``deleted``/``not_found`` for delete,
+    ``invalid`` for an unknown op or a missing id. Failed: document_missing
+    and invalid.
+    """
+    fields = doc_fields(base)
+    # Deduplicated actions with their targets feed four branches below: computed once.
+    a = actions if prepared else prepare_actions(actions, _known_ids(base, actions) if taken is None else taken)
+    valid = a.filter("valid")
+    x = states_before(base, valid, chunk_rows)
+    alive, sets = F.col("alive"), F.col("set_fields")
     changed = reduce(
-        lambda acc, fb: acc | (F.array_contains(sets, fb[0]) & ~fb[1].eqNullSafe(F.col("doc")[fb[0]])),
-        zip(fields, before),
-        F.lit(False),
+        lambda acc, f: acc | (F.array_contains(sets, f) & ~F.col(f"was_{f}").eqNullSafe(F.col("doc")[f])), fields, F.lit(False)
     )
     op = F.col("op")
     result = (

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.operators import history as H
 from docloom.operators import replay as R
 from docloom.operators import writes as W
-from docloom.sources.collections import create_table, fresh_name, publish, write_rows
+from docloom.sources.collections import create_table, fresh_name, publish, save_table, write_rows
 from docloom.sources.tables import doc_actions, new_run_dir, user_docs
 
 # Point in time for the as-of rebuild: actions issued before it are applied.
@@ -143,3 +144,14 @@ def doc_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents added, removed or changed by replaying the whole log."""
     return W.diff(user_docs(spark, data_dir), bulk_mixed(spark, data_dir))
+
+
+def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that a document has had, stored as a table from which any past state can be read."""
+    base, log = user_docs(spark, data_dir), doc_actions(spark, data_dir)
+    return save_table(H.version_history(base, log, ids_in_use(base, log)), fresh_name("user_history"))
+
+
+def bulk_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log with at most one action for each document, stored as a table to archive or resend."""
+    return save_table(H.compact(doc_actions(spark, data_dir)), fresh_name("compact_log"))

@@ -44,6 +44,12 @@ def create_table(df: DataFrame, name: str, buckets: int | None = None) -> DataFr
     return spark.table(name)
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Save rows that are no collection, such as a log or a history, as a new catalog table; fail if the name is taken."""
+    df.write.mode("errorifexists").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def fresh_name(prefix: str) -> str:
     """A table name that nothing uses yet."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
