@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions import text
 from docloom.operators import batch_search as B
+from docloom.plans.changes import bulk_mixed
 from docloom.sources.tables import doc_actions, materialize, read_table, search_requests, user_docs
 
 
@@ -27,6 +28,11 @@ def search_after_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.pages_after(found, calls)
 
 
+def search_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged request: the hits that it loses and gains if the replayed collection is published."""
+    return B.impact(user_docs(spark, data_dir), materialize(bulk_mixed(spark, data_dir), "replayed"), search_requests(spark, data_dir))
+
+
 def batch_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: total hits and best score over all matches, and whether its bounds are valid."""
     return B.summaries(_run(spark, data_dir))

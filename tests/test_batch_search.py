@@ -11,7 +11,7 @@ import regex
 from docloom.operators import batch_search as B
 from docloom.operators import query as Q
 from docloom.operators import search as S
-from docloom.plans import log_analytics
+from docloom.plans import changes, log_analytics
 
 TOKEN = regex.compile(r"\p{Han}|[[\p{L}\p{Nd}\p{M}]--\p{Han}]+", regex.V1)
 FIELDS = ("name", "sex", "bio")
@@ -146,3 +146,20 @@ def test_walking_the_pages_gives_every_hit_once(spark, data_root):
         walked += [r["_id"] for r in page]
         after = page[-1]["_score"], page[-1]["_id"]
     assert sorted(walked) == sorted(r["_id"] for r in docs.filter("sex = '男'").collect())
+
+
+def test_impact_equals_comparing_the_hits_of_both_states(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    replayed = changes.bulk_mixed(spark, folder).toPandas()
+    with tempfile.TemporaryDirectory() as work:
+        asked = spark.read.parquet(f"{folder}/search_requests.parquet").toPandas().assign(page_from=None, page_size=1_000_000)
+        asked["page_from"] = asked["page_from"].astype("Int32")
+        hits = []
+        for name, docs in (("before", spark.read.parquet(f"{folder}/user_docs.parquet").toPandas()), ("after", replayed)):
+            os.mkdir(f"{work}/{name}")
+            docs.to_parquet(f"{work}/{name}/user_docs.parquet")
+            asked.to_parquet(f"{work}/{name}/search_requests.parquet")
+            hits.append({query: {d for _, d, _ in page} for query, (_, _, page) in brute_force(f"{work}/{name}").items()})
+    expected = [(q, len(was), len(now := hits[1][q]), len(was - now), len(now - was)) for q, was in hits[0].items()]
+    got = [tuple(r) for r in log_analytics.search_impact(spark, folder).collect()]
+    assert sorted(got) == sorted(expected) and sum(r[3] for r in got) > 100 < sum(r[4] for r in got)
