@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import text
@@ -47,3 +47,20 @@ def term_dictionary(docs: DataFrame, fields: list[str]) -> DataFrame:
     """``(field, term, df, cf)``: rows holding each term and its total occurrences."""
     post = postings(docs, fields)
     return post.groupBy("field", "term").agg(F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("cf"))
+
+
+def search_index(index: DataFrame, field: str, query: str, size: int = 10) -> DataFrame:
+    """The ``size`` best documents for a text, from stored postings alone: ``rank, _id, _score``.
+
+    Only postings of the query's terms are ranked; the filter on them reaches the scan.
+    """
+    own = index.filter(F.col("field") == field)
+    # The parts tf / dl of a document add up to 1, so their sum counts the documents.
+    corpus = own.agg(F.struct(F.round(F.sum(F.col("tf") / F.col("dl"))).alias("n"), F.sum("tf").alias("tokens")).alias("c")).first()["c"]
+    wanted = index.sparkSession.range(1).select(text.tokens(F.lit(query)).alias("t")).first()["t"]
+    found = own.filter(F.col("term").isin(wanted or []))
+    held = found.groupBy("term").agg(F.count("*").alias("df"))
+    average = F.lit((corpus["tokens"] or 0) / max(1.0, corpus["n"] or 0))
+    scores = found.join(F.broadcast(held), "term").withColumn("s", text.bm25(F.col("tf"), F.col("dl"), F.col("df"), F.lit(corpus["n"]), average))
+    best = scores.groupBy("_id").agg(F.round(F.sum("s"), 6).alias("_score")).orderBy(F.desc("_score"), "_id").limit(size)
+    return best.select(F.row_number().over(Window.orderBy(F.desc("_score"), "_id")).alias("rank"), "_id", "_score")

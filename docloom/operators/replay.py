@@ -89,7 +89,8 @@ def action_lattice(actions: DataFrame, fields: list[str]) -> list[Column]:
     return cols
 
 
-def _merge_aggs(fields: list[str], reset: str = "reset") -> list[Column]:
+def merge_aggs(fields: list[str], reset: str = "reset") -> list[Column]:
+    """Aggregates that merge summaries into one."""
     return [F.max(reset).alias("reset")] + [F.max(f"set_{f}").alias(f"set_{f}") for f in fields]
 
 
@@ -101,7 +102,7 @@ def field_values(fields: list[str], reset: Column, sets: dict[str, Column]) -> l
 def summarize(valid_actions: DataFrame, fields: list[str], keys: tuple[str, ...] = ("target",)) -> DataFrame:
     """Per key: the merged summary of its actions (partial aggregation before the shuffle)."""
     lat = valid_actions.select(*keys, *action_lattice(valid_actions, fields))
-    return lat.groupBy(*keys).agg(*_merge_aggs(fields))
+    return lat.groupBy(*keys).agg(*merge_aggs(fields))
 
 
 def apply_summaries(base: DataFrame, summaries: DataFrame, fields: list[str]) -> DataFrame:
@@ -161,7 +162,7 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
         lat.select("target", "chunk", "reset", *[f"set_{f}" for f in fields])
         .unionByName(stored)
         .groupBy("target", "chunk")
-        .agg(*_merge_aggs(fields))
+        .agg(*merge_aggs(fields))
     )
     prior = Window.partitionBy("target").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = chunk_sums.select(

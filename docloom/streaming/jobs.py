@@ -6,10 +6,11 @@ micro-batch it had not committed. Outputs are written per micro-batch with
 ``foreachBatch`` as versioned folders (see ``versions``), which makes every
 batch's output idempotent under replay.
 
-Collection state is kept as the mergeable per-id summary of the replay
-operator: merging a batch into the previous state is a ``max`` per id, so the
+What a change does to the collection is kept as the mergeable summaries of the
+replay operator (see ``state``): merging a batch is a ``max`` per document, so the
 result is independent of arrival order, batch boundaries and redelivered
-copies, and equals a one-shot replay in ``seq`` order.
+copies, and equals a one-shot replay in ``seq`` order. A batch writes its own
+changes; readers get the collection by merging them into the stored one.
 """
 
 from __future__ import annotations
@@ -22,9 +23,15 @@ from pyspark.sql import types as T
 
 from docloom.operators import batch_search as B
 from docloom.operators import replay as R
+from docloom.operators.ids import assign_ids
 from docloom.sources import ingest as I
+from docloom.streaming import state as S
 from docloom.streaming import versions as V
 
+#: Keeps the counts and keys of large windows on disk instead of in the executors' memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StopAfterBatches(RuntimeError):
     """Raised after a given number of micro-batches wrote their outputs (simulates a crash)."""
@@ -46,6 +53,8 @@ def _run_stream(
         if max_batches is not None and seen["n"] >= max_batches:
             raise StopAfterBatches(f"stopped after {seen['n']} micro-batches")
 
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)  # the query keeps the settings that it starts with
     q = (
         source.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
@@ -53,6 +62,7 @@ def _run_stream(
         .trigger(availableNow=True)
         .start()
     )
+    spark.conf.set(STATE_STORE, before)
     try:
         q.awaitTermination()
     except Exception as exc:
@@ -75,23 +85,34 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 # ---- change log -> collection ------------------------------------------------------------
 
 
-def _ids_in_use(base: DataFrame, batch: DataFrame, prev: DataFrame | None) -> DataFrame:
-    """Ids a generated id must avoid: stored ids and every id a client sent so far.
+def _valid(actions: DataFrame) -> DataFrame:
+    return actions.filter(R.is_valid(F.col("op"), F.col("_id")))
+
 
-    Ids this job generated itself are left out, so a redelivered copy of an
-    id-less action gets the same id again.
+def replay_stream(
+    spark: SparkSession,
+    actions_path: str,
+    base: DataFrame,
+    out_dir: str,
+    files_per_batch: int | None = None,
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Keep the collection current from a stream of actions; return it as of the last micro-batch.
+
+    ``out_dir`` holds the checkpoint and the changes. While the job runs, ``state.collection`` reads the current
+    collection from there.
     """
-    taken = base.select("_id").unionByName(batch.select("_id").filter(F.col("_id").isNotNull()))
-    if prev is not None:
-        taken = taken.unionByName(prev.filter(~F.col("generated")).select(F.col("target").alias("_id")))
-    return taken
+    stream = read_stream(spark, actions_path, spark.read.parquet(actions_path).schema, files_per_batch)
+    changes = f"{out_dir}/changes"
 
+    def batch(df: DataFrame, epoch: int) -> None:
+        S.add(spark, _valid(df), changes, epoch)
 
-def _generated_flags(actions: DataFrame) -> DataFrame:
-    return actions.groupBy("target").agg(F.max(F.col("_id").isNull()).alias("generated"))
+    _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
+    return S.collection(spark, base, changes)
 
 
-def replay_stream(
+def report_stream(
     spark: SparkSession,
     actions_path: str,
     base: DataFrame,
@@ -99,35 +120,69 @@ def replay_stream(
     files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Keep the collection current from a stream of actions; return the latest published collection.
+    """Report the outcome of every action of a stream, as a one-shot replay would; return the report.
 
-    ``out_dir`` holds the checkpoint, the per-id summaries (``state``) and the
-    published collection (``collection``), one version per micro-batch.
+    An action that arrives after later ones of its document changes what those did. So a micro-batch also reports anew
+    the known actions that follow its own on the same documents, and nothing else. ``report`` reads what holds so far.
     """
-    fields = R.doc_fields(base)
-    schema = spark.read.parquet(actions_path).schema
-    stream = read_stream(spark, actions_path, schema, files_per_batch)
-    state_root, coll_root = f"{out_dir}/state", f"{out_dir}/collection"
+    stream = read_stream(spark, actions_path, spark.read.parquet(actions_path).schema, files_per_batch)
+    log, outcomes = f"{out_dir}/log", f"{out_dir}/outcomes"
 
     def batch(df: DataFrame, epoch: int) -> None:
-        prev_path = V.latest_before(spark, state_root, epoch)
-        prev = spark.read.parquet(prev_path) if prev_path else None
-        taken = _ids_in_use(base, df, prev)
-        acts = R.with_targets(df, taken).filter("valid")
-        summ = R.summarize(acts, fields).join(_generated_flags(acts), "target")
-        if prev is not None:
-            summ = summ.unionByName(prev).groupBy("target").agg(
-                F.max("reset").alias("reset"),
-                *[F.max(f"set_{f}").alias(f"set_{f}") for f in fields],
-                F.max("generated").alias("generated"),
-            )
-        state_path = V.write_version(summ, state_root, epoch)
-        state = spark.read.parquet(state_path).drop("generated")
-        V.write_version(R.apply_summaries(base, state, fields), coll_root, epoch)
+        done = V.read(spark, log, [v for v in V.versions(spark, log) if v < epoch])
+        new = df.dropDuplicates(["seq"])
+        if done:  # copies of known actions change nothing
+            new = new.join(done.select("seq"), "seq", "left_anti").select(df.columns)
+        new = spark.read.parquet(V.write_version(new, log, epoch))
+        touched = _valid(new).filter("_id is not null").groupBy("_id").agg(F.min("seq").alias("first"))
+        known = _valid((done.drop("v").unionByName(new) if done else new)).join(touched, "_id").withColumn("target", F.col("_id"))
+        # The documents as they were before the batch's first action on them, and all that happened to them since.
+        before = R.summarize(known.filter("seq < first"), R.doc_fields(base))
+        start = R.apply_summaries(base.join(touched, "_id", "left_semi"), before, R.doc_fields(base))
+        found = R.replay_report(start, known.filter("seq >= first").withColumn("valid", F.lit(True)), prepared=True)
+        alone = new.filter(F.col("_id").isNull() | ~F.coalesce(R.is_valid(F.col("op"), F.col("_id")), F.lit(False)))
+        result = F.when(F.col("op") == "index", "created").otherwise("invalid")
+        alone = alone.select("seq", "op", "_id", result.alias("result")).withColumn("failed", F.col("result") == "invalid")
+        V.write_version(found.select(alone.columns).unionByName(alone), outcomes, epoch)
 
     _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
-    path = V.latest(spark, coll_root)
-    return spark.read.parquet(path) if path else base
+    return report(spark, base, outcomes)
+
+
+def report(spark: SparkSession, base: DataFrame, outcomes: str) -> DataFrame:
+    """``seq, op, _id, result, failed`` of every action reported so far, as the latest batch has corrected it."""
+    written = V.read(spark, outcomes, V.versions(spark, outcomes))
+    if not written:
+        return spark.createDataFrame([], "seq long, op string, _id string, result string, failed boolean")
+    latest = written.groupBy("seq").agg(F.max_by(F.struct("op", "_id", "result", "failed"), "v").alias("r")).select("seq", "r.*")
+    made = latest.filter("_id is null and result = 'created'")
+    ids = assign_ids(made, "seq", "action", base.select("_id").union(latest.select("_id")), out_col="made")
+    return latest.join(ids, "seq", "left").select("seq", "op", F.coalesce("_id", "made").alias("_id"), "result", "failed")
+
+
+def index_stream(
+    spark: SparkSession,
+    actions_path: str,
+    base: DataFrame,
+    out_dir: str,
+    fields: list[str],
+    files_per_batch: int | None = None,
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Keep a stored search index of some text fields current from a stream of actions; return it.
+
+    The stored collection is indexed once. A micro-batch then indexes the documents that it changes. ``state.index`` reads
+    the current index, and ``postings.search_index`` searches it.
+    """
+    stream = read_stream(spark, actions_path, spark.read.parquet(actions_path).schema, files_per_batch)
+    S.index_stored(spark, base, out_dir, fields)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        S.add(spark, _valid(df), f"{out_dir}/changes", epoch)
+        S.index_changed(spark, base, _valid(df), out_dir, fields, epoch)
+
+    _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
+    return S.index(spark, base, out_dir)
 
 
 # ---- raw lines -> collection -------------------------------------------------------------
@@ -141,40 +196,25 @@ def ingest_stream(
     files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Type, quarantine and upsert raw JSON lines from a stream; return the latest collection.
+    """Type, quarantine and upsert raw JSON lines from a stream; return the collection as of the last micro-batch.
 
     Per id the line with the largest ``line_id`` wins, whatever the arrival
     order; rejected lines go to ``quarantine/v=<epoch>``.
     """
-    fields = [c for c in base.columns if c != "_id"]
-    schema = spark.read.parquet(lines_path).schema
-    stream = read_stream(spark, lines_path, schema, files_per_batch)
-    state_root, coll_root, bad_root = f"{out_dir}/state", f"{out_dir}/collection", f"{out_dir}/quarantine"
+    stream = read_stream(spark, lines_path, spark.read.parquet(lines_path).schema, files_per_batch)
+    changes = f"{out_dir}/changes"
 
     def batch(df: DataFrame, epoch: int) -> None:
         parsed = I.parse_lines(df)
-        V.write_version(parsed.filter(~F.col("accepted")).select("line_id", "batch_id", "body", "reason"), bad_root, epoch)
-        prev_path = V.latest_before(spark, state_root, epoch)
-        prev = spark.read.parquet(prev_path) if prev_path else None
-        ok = parsed.filter("accepted")
-        taken = _ids_in_use(base, df, prev)
-        gen = I.auto_ids(ok, taken).withColumnRenamed("_id", "_gen")
-        ok = ok.join(gen, "line_id", "left").withColumn("target", F.coalesce(F.col("_id"), F.col("_gen")))
-        summ = ok.groupBy("target").agg(
-            F.max(F.struct("line_id", *fields)).alias("w"), F.max(F.col("_id").isNull()).alias("generated")
-        )
-        if prev is not None:
-            summ = summ.unionByName(prev).groupBy("target").agg(F.max("w").alias("w"), F.max("generated").alias("generated"))
-        state_path = V.write_version(summ, state_root, epoch)
-        state = spark.read.parquet(state_path).drop("generated")
-        j = base.join(state.withColumnRenamed("target", "_id"), "_id", "full_outer")
-        written = F.col("w").isNotNull()
-        coll = j.select("_id", *[F.when(written, F.col("w")[f]).otherwise(F.col(f)).alias(f) for f in fields])
-        V.write_version(coll, coll_root, epoch)
+        V.write_version(parsed.filter(~F.col("accepted")).select("line_id", "batch_id", "body", "reason"), f"{out_dir}/quarantine", epoch)
+        # An accepted line writes a whole document, as an index action does.
+        doc = F.struct(*R.doc_fields(base)).alias("doc")
+        nothing = F.lit(None).cast("array<string>").alias("set_fields")
+        written = parsed.filter("accepted").select(F.col("line_id").alias("seq"), F.lit("index").alias("op"), "_id", doc, nothing)
+        S.add(spark, written, changes, epoch)
 
     _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
-    path = V.latest(spark, coll_root)
-    return spark.read.parquet(path) if path else base
+    return S.collection(spark, base, changes, kind="line")
 
 
 # ---- search log -> answers ---------------------------------------------------------------
@@ -202,24 +242,18 @@ def search_stream(
         V.write_version(B.pages(B.run(collection, df)).drop("sig"), root, epoch)
 
     _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
-    done = V.versions(spark, root)
-    if not done:
-        return spark.createDataFrame([], "query_id bigint, rank int, _id string, _score double")
-    return spark.read.parquet(*[f"{root}/v={v}" for v in done])
+    found = V.read(spark, root, V.versions(spark, root))
+    return found.drop("v") if found else spark.createDataFrame([], "query_id bigint, rank int, _id string, _score double")
 
 
 # ---- windowed counts ---------------------------------------------------------------------
 
 
 def _latest_counts(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    done = V.versions(spark, root)
-    if not done:
+    found = V.read(spark, root, V.versions(spark, root))
+    if not found:
         return spark.createDataFrame([], schema)
-    parts = [spark.read.parquet(f"{root}/v={v}").withColumn("_epoch", F.lit(v)) for v in done]
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    latest = allv.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
+    latest = found.groupBy(*keys).agg(F.max_by(F.struct(*values), "v").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 

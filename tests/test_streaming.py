@@ -8,10 +8,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docloom.operators import batch_search as B
+from docloom.operators import postings as P
 from docloom.operators import replay as R
+from docloom.operators import search as Q
+from docloom.operators.query import Match
+from docloom.plans import streams
 from docloom.sources import ingest as I
 from docloom.streaming import jobs as J
+from docloom.streaming import versions as V
 from tests.compare import assert_same_rows
+from tests.test_writes import actions, base_df, doc
 
 
 def split(df, folder, parts, order):
@@ -106,3 +112,55 @@ def test_search_volume_windows_survive_restart(spark, odd):
     )
     expected = batch.select("window.start", "window.end", "field", "mode", "requests", "empty_q").collect()
     assert_same_rows(got, expected)
+
+
+def test_reports_are_corrected_when_actions_arrive_late(spark, odd):
+    base, log = spark.read.parquet(f"{odd}/user_docs.parquet"), spark.read.parquet(f"{odd}/doc_actions.parquet")
+    work = tempfile.mkdtemp(prefix="report-stream-")
+    src, out = split(log, work, 5, F.rand(3)), os.path.join(work, "out")
+    with pytest.raises(J.StopAfterBatches):
+        J.report_stream(spark, src, base, out, files_per_batch=1, max_batches=3)
+    got = J.report_stream(spark, src, base, out, files_per_batch=1).collect()
+    expected = R.replay_report(base, log).select("seq", "op", "_id", "result", "failed").collect()
+    assert_same_rows(got, expected)
+
+
+def test_the_stored_index_equals_one_built_anew(spark, odd):
+    base, log = spark.read.parquet(f"{odd}/user_docs.parquet"), spark.read.parquet(f"{odd}/doc_actions.parquet")
+    work = tempfile.mkdtemp(prefix="index-stream-")
+    src, out, fields = split(log, work, 5, F.rand(4)), os.path.join(work, "out"), ["name", "sex", "bio"]
+    with pytest.raises(J.StopAfterBatches):
+        J.index_stream(spark, src, base, out, fields, files_per_batch=1, max_batches=2)
+    index = J.index_stream(spark, src, base, out, fields, files_per_batch=1).cache()
+    final = R.final_state(base, log).cache()
+    columns = ["field", "term", "_id", "tf", "dl"]
+    assert_same_rows(index.select(columns).collect(), P.postings(final, fields).select(columns).collect())
+    expected = Q.search(final, Match("name", "王 李"), size=20).hits.select("rank", "_id", "_score").collect()
+    assert_same_rows(P.search_index(index, "name", "王 李", 20).collect(), expected)
+
+
+def test_a_client_may_send_the_id_that_a_document_got(spark):
+    """Actions and ids are made up. The second action names the id that the first one's document has by then."""
+    base = base_df(spark, {})
+    for rows in ([(5, None), (6, "action-5-1")], [(6, "action-5-1"), (5, None)]):
+        work = tempfile.mkdtemp(prefix="given-ids-")
+        for n, (seq, _id) in enumerate([*rows, rows[0]]):
+            actions(spark, [(seq, "index", _id, doc(f"n{seq}"), None)]).coalesce(1).write.mode("append").parquet(f"{work}/log")
+            got = J.replay_stream(spark, f"{work}/log", base, f"{work}/out").collect()
+            assert len(got) == len({r["_id"] for r in got}) == min(n + 1, 2)
+        assert {r["_id"] for r in got if r["name"] == "n6"} == {"action-5-1"}
+
+
+def test_a_job_resumes_in_its_folder(spark, odd):
+    work = tempfile.mkdtemp(prefix="resumed-")
+    first = streams.bulk_replay_stream(spark, odd, work).collect()
+    assert_same_rows(streams.bulk_replay_stream(spark, odd, work).collect(), first)
+    assert V.versions(spark, f"{work}/changes") == [0]
+
+
+def test_versions_hold_every_batch_once():
+    holds = {}
+    for epoch in range(200):
+        holds[epoch] = {epoch}.union(*(holds[v] for v in V.taken_up(epoch)))
+        parts = [holds[v] for v in V.whole(epoch)]
+        assert sorted(b for part in parts for b in part) == list(range(epoch + 1)) and len(parts) <= 8
