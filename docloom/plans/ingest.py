@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docloom.plans.changes import ids_in_use
 from docloom.sources import ingest as I
 from docloom.sources.collections import create_table, fresh_name, write_rows
-from docloom.sources.tables import doc_actions, ingest_lines, new_run_dir, user_docs
+from docloom.sources.tables import doc_actions, ingest_lines, materialize, new_run_dir, user_docs
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def json_ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, quarantine, id and upsert every line; write the collection and per-line outcomes."""
     run = new_run_dir(spark, "json_ingest_load")
     lines = ingest_lines(spark, data_dir)
-    parsed = I.parse_lines(lines)
+    parsed = materialize(I.parse_lines(lines), "parsed-lines")  # read by the quarantine, the collection and the outcomes
     write_rows(parsed.filter(~F.col("accepted")).select("line_id", "batch_id", "body", "reason"), f"{run}/quarantine")
     coll, outcome = I.load(user_docs(spark, data_dir), parsed, ingest_ids_in_use(spark, data_dir))
     write_rows(outcome, f"{run}/outcome")

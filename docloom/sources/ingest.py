@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.operators.ids import assign_ids
+from docloom.sources.tables import materialize
 
 STRING_FIELDS = ("name", "sex", "bio")
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -200,10 +201,11 @@ def load_all_fields(base: DataFrame, lines: DataFrame, taken: DataFrame) -> tupl
     """
     known = [(row["field"], row["type"]) for row in infer_schema(lines).orderBy("first_line_id", "field").collect()]
     new = [(key, "VARIANT" if _names_clash(T.DataType.fromDDL(kind)) else kind) for key, kind in known if key not in COLLECTION_TYPES]
-    members = F.try_variant_get(json_object(F.col("body")), "$", "map<string,variant>")
-    values = {f"_new{i}": F.when(F.col("accepted"), F.try_variant_get(F.element_at(members, key), "$", kind)) for i, (key, kind) in enumerate(new)}
+    members = F.when(F.col("accepted"), F.try_variant_get(json_object(F.col("body")), "$", "map<string,variant>"))
+    values = {f"_new{i}": F.try_variant_get(F.element_at("_members", F.lit(key)), "$", kind) for i, (key, kind) in enumerate(new)}
     wider = base.withColumns({f"_new{i}": F.lit(None).cast(kind) for i, (_, kind) in enumerate(new)})
-    loaded, outcome = load(wider, parse_lines(lines).withColumns(values), taken)
+    parsed = parse_lines(lines).withColumn("_members", members).withColumns(values).drop("_members")
+    loaded, outcome = load(wider, materialize(parsed, "parsed-lines"), taken)
     names = {column.lower() for column in base.columns}
     columns = []
     for i, (key, _) in enumerate(new):
