@@ -112,6 +112,7 @@ def differences(pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has a unique long ``pair`` and the digests ``left`` and ``right``. The result
     has a row for each pair with a difference: digests only in ``left`` and only in ``right``.
+    Pairs that even the largest table cannot tell apart are compared digest by digest.
     """
     done, larger = None, 0
     while True:
@@ -119,7 +120,9 @@ def differences(pairs: DataFrame) -> DataFrame:
         done = tried.filter("not stuck") if done is None else done.union(tried.filter("not stuck"))
         stuck = tried.filter("stuck").select("pair")
         if larger == CELL_BITS or stuck.isEmpty():
-            return done.drop("stuck")
+            rest = pairs.join(stuck, "pair", "left_semi")
+            exact = [F.array_except(a, b).alias(name) for a, b, name in (("left", "right", "removed"), ("right", "left", "added"))]
+            return done.drop("stuck").union(rest.select("pair", *exact))
         pairs, larger = pairs.join(stuck, "pair", "left_semi"), larger + 1
 
 

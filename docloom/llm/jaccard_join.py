@@ -87,9 +87,13 @@ class Meeting:
         filled = np.flatnonzero(sizes)
         sums = np.zeros(groups, np.uint64)
         sums[filled] = np.add.reduceat(order[sorted_by_group], (np.cumsum(sizes) - sizes)[filled])
-        # Of the groups that must be equal, each of the two sets may leave out less than half: the smallest tell least.
-        telling = np.argsort(sizes, kind="stable")[spare // 2 :]
-        return mix(sums[telling] + np.uint64(level << 32) + telling.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        # At least spare + 1 groups are equal in both sets. Empty ones say nothing: unrelated sets would meet by them. Of the
+        # others, each set may leave out less than half of those that must still be equal: the smallest tell least.
+        empty = groups - len(filled)
+        telling = filled[np.argsort(sizes[filled], kind="stable")[max(0, spare - empty) // 2 :]]
+        found = mix(sums[telling] + np.uint64(level << 32) + telling.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        # If both have more empty groups than that, all equal ones may be empty, so they also meet by single shingles.
+        return found if empty <= spare else np.concatenate([found, self._keys_at(hashes, 0)])
 
 
 def count_vector(hashes: np.ndarray) -> bytes:

@@ -133,3 +133,18 @@ def test_columns_of_any_name_keep_their_values(spark, texts):
     for kept in (exact_dedup.unique_documents(docs), jaccard_join.one_of_each_group(docs), mixing.mixed_documents(docs)):
         assert kept.columns == docs.columns
         assert [tuple(r) for r in kept.select(*names).distinct().collect()] == [tuple(names)]
+
+
+@pytest.mark.parametrize("percent", [80, 85, 50])
+def test_sets_meet_if_they_link_and_hardly_ever_by_chance(percent):
+    rng, meeting = np.random.default_rng(3), jaccard_join.Meeting(percent)
+    draw = lambda n: np.unique(rng.integers(0, 2**64, n, np.uint64))
+    for n in rng.integers(1, 400, 1500).tolist():
+        one = draw(n)
+        kept = one[rng.permutation(len(one))[: -(-len(one) * percent // 100) + rng.integers(0, 3)]]
+        other = np.union1d(kept, draw(max(0, len(kept) * 100 // percent - len(one))))
+        common = len(np.intersect1d(one, other))
+        if common * 100 >= percent * (len(one) + len(other) - common):
+            assert len(np.intersect1d(meeting.keys(one), meeting.keys(other)))
+    keys = np.concatenate([np.unique(meeting.keys(draw(n))) for n in rng.integers(30, 300, 5000).tolist()])
+    assert len(keys) - len(np.unique(keys)) < 5

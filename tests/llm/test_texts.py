@@ -89,7 +89,10 @@ def test_roles_with_line_breaks_read_back_as_they_were(spark):
     assert back["formatted"].endswith("[INST]user\ntext\n9[/INST]") and back["loss_text"] == ""
 
 
-def test_fingerprints_recover_what_differs(spark):
+@pytest.mark.parametrize("bits", [fingerprints.CELL_BITS, 2])
+def test_fingerprints_recover_what_differs(spark, monkeypatch, bits):
+    """With tables of four cells, most pairs are never told apart by peeling."""
+    monkeypatch.setattr(fingerprints, "CELL_BITS", bits)
     rng = random.Random(6)
     line = lambda: "".join(rng.choices("abcdefgh ", k=rng.randint(1, 60)))
     texts = [(i, "\n".join(line() for _ in range(n)), n) for i, n in enumerate((0, 1, 3, 20, 300, 2000))]
@@ -100,6 +103,8 @@ def test_fingerprints_recover_what_differs(spark):
     for r in pairs.collect():
         left, right = set(r["left"]), set(r["right"])
         assert found.get(r["pair"], (set(), set())) == (left - right, right - left)
+    if bits == 2:
+        return
     marks = {r["text"]: r["mark"] for r in rows.select(F.coalesce("a", F.lit("")).alias("text"), fingerprints.fingerprint(fingerprints.paragraph_digests(F.col("a"))).alias("mark")).collect()}
     assert len(set(marks.values())) == len(marks)
 
@@ -123,7 +128,7 @@ def test_mix_meets_its_targets(spark):
     docs = [(i, rng.choice([None, "", "w " * rng.randint(1, 900)]), rng.choice(["a", "b", "c", "é", None]), 1) for i in range(300)]
     table = spark.createDataFrame(docs, "doc_id long, text string, source string, size int")
     rows = mixing.mix(table).collect()
-    assert len(rows) == 300 and sorted(mixing.mix(table.repartition(7)).collect()) == sorted(rows) if all(r["source"] for r in rows) else len(rows) == 300
+    assert len(rows) == 300 and sorted(mixing.mix(table.repartition(7)).collect(), key=repr) == sorted(rows, key=repr)
     assert all(0 <= r["taken"] <= 2 * r["size"] for r in rows)
     for source in {r["source"] for r in rows}:
         own = [r for r in rows if r["source"] == source]
