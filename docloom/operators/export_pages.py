@@ -1,75 +1,37 @@
-"""Resumable export of a ranked hit list, page by page, with a cursor.
+"""Resumable export of a ranked hit list, page by page.
 
-The ranking is computed once (``global_rank``, distributed) and checkpointed;
-each step then writes the next run of pages, ``pages_per_step`` pages of
-``page_size`` hits, and only after those files are committed records the
-cursor: the last rank written and its (score, _id) sort values. A stopped
-export restarts from the cursor; a step that was cut off is rewritten whole
-because its folder is overwritten by the retry. Every hit is written exactly
-once and the union of the pages equals one full sort.
+The ranking is computed once (``global_rank``, distributed) and written in rank
+order. Each step then writes the next run of pages, a folder for each page. A
+step that is complete on the file system is the cursor: a stopped export goes on
+behind the last one, and one that was cut off is written again as a whole. So every
+hit is written exactly once, and the union of the pages equals one full sort.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _read_cursor(path: str) -> dict:
-    if os.path.exists(path):
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
-    return {"rank": 0, "score": None, "_id": None}
-
-
-def _write_cursor(path: str, cursor: dict) -> None:
-    tmp = f"{path}.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(cursor, fh)
-    os.replace(tmp, path)
+from docloom.streaming import versions as V
 
 
-def export(
-    ranked: DataFrame,
-    out_dir: str,
-    page_size: int = 1000,
-    pages_per_step: int = 100,
-    max_steps: int | None = None,
-    score_col: str = "_score",
-) -> DataFrame:
-    """Write ``ranked`` (with ``rank``) to ``out_dir/pages`` step by step; return all written rows.
+def export(ranked: DataFrame, out_dir: str, page_size: int = 1000, pages_per_step: int = 100, max_steps: int | None = None) -> DataFrame:
+    """Write ``ranked`` (with ``rank``) below ``out_dir`` step by step; return all written rows with their ``page``.
 
     ``max_steps`` stops early, as an interruption would; calling again resumes.
-    The cursor file lives in ``out_dir`` on the shared file system.
     """
     spark = ranked.sparkSession
-    local_dir = out_dir.removeprefix("file:")
-    os.makedirs(local_dir, exist_ok=True)
-    cursor_path = os.path.join(local_dir, "_cursor.json")
-    cursor = _read_cursor(cursor_path)
-    # The ranking is written once, in rank order, so each step's rank filter is
-    # answered from Parquet min/max statistics instead of scanning every row.
-    ranked_path = f"{out_dir}/ranked"
-    if not os.path.exists(os.path.join(local_dir, "ranked", "_SUCCESS")):
-        ranked.write.mode("overwrite").parquet(ranked_path)
-    ranked = spark.read.parquet(ranked_path)
-    total = ranked.count()
-    steps = 0
-    step_rows = page_size * pages_per_step
-    while cursor["rank"] < total and (max_steps is None or steps < max_steps):
-        start = cursor["rank"]
-        chunk = ranked.filter((F.col("rank") > start) & (F.col("rank") <= start + step_rows))
-        chunk = chunk.withColumn("page", F.ceil(F.col("rank") / F.lit(page_size)).cast("int"))
-        target = f"{out_dir}/pages/from={start + 1}"
-        chunk.write.mode("overwrite").parquet(target)
-        last = spark.read.parquet(target).orderBy(F.col("rank").desc()).limit(1).collect()
-        if not last:
-            break
-        row = last[0]
-        cursor = {"rank": int(row["rank"]), "score": row[score_col], "_id": row["_id"]}
-        _write_cursor(cursor_path, cursor)
-        steps += 1
-    return spark.read.parquet(f"{out_dir}/pages") if cursor["rank"] > 0 else ranked.limit(0).withColumn("page", F.lit(None).cast("int"))
+    # The ranking is written once, so each step's rank filter is answered from Parquet statistics.
+    if not V.versions(spark, f"{out_dir}/ranked"):
+        V.write_version(ranked, f"{out_dir}/ranked", 0)
+    ranked = spark.read.parquet(f"{out_dir}/ranked/v=0")
+    pages = F.ceil(F.col("rank") / F.lit(page_size)).cast("int")
+    last = ranked.agg(F.max(pages)).first()[0] or 0
+    done = len(V.versions(spark, f"{out_dir}/pages"))
+    steps = range(done, -(-last // pages_per_step))
+    for step in steps[:max_steps]:
+        low, high = (page_size * pages_per_step * n for n in (step, step + 1))
+        rows = ranked.filter((F.col("rank") > low) & (F.col("rank") <= high)).withColumn("page", pages)
+        rows.repartition("page").write.mode("overwrite").partitionBy("page").parquet(f"{out_dir}/pages/v={step}")
+    written = V.read(spark, f"{out_dir}/pages", V.versions(spark, f"{out_dir}/pages"))
+    return written.drop("v") if written else ranked.limit(0).withColumn("page", F.lit(None).cast("int"))

@@ -236,9 +236,8 @@ def deep_page_rows(spark: SparkSession, data_dir: str, query: str = DEEP_QUERY)
     return global_rank(r.matched.select("_id", "_score"), S.score_order())
 
 
-def deep_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every hit of 王 on name in rank order, pages of 1,000 written step by step with a cursor."""
-    run = new_run_dir(spark, "deep_page_export")
-    out = export_pages.export(deep_page_rows(spark, data_dir), f"{run}/export", page_size=DEEP_PAGE_SIZE)
+def deep_page_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export every hit of 王 on name in rank order, in pages of 1,000; a call with the folder of an earlier one resumes it."""
+    work_dir = work_dir or new_run_dir(spark, "deep_page_export")
+    out = export_pages.export(deep_page_rows(spark, data_dir), f"{work_dir}/export", page_size=DEEP_PAGE_SIZE)
     return out.select(F.col("rank").cast("bigint"), "page", "_id", "_score")
-
