@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 
 WORDS = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose tokens a task remembers (and pairs of tokens that it has checked), and characters of text encoded at a time.
-REMEMBERED, AT_A_TIME = 1_500_000, 1_000_000
+REMEMBERED, AT_A_TIME = 500_000, 1_000_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
