@@ -56,9 +56,8 @@ def json_object(body: Column) -> Column:
     return F.when(alone & body.rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.try_variant_get(v, "$[0]", "variant"))
 
 
-def typed_fields(body: Column) -> list[Column]:
-    """Columns ``is_object``, ``ok`` and the five typed fields for one JSON body."""
-    v = json_object(body)
+def typed_fields(v: Column) -> list[Column]:
+    """Columns ``is_object``, ``ok`` and the five typed fields for one JSON object."""
     is_object = v.isNotNull()
     checks = []
     values = {}
@@ -95,7 +94,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is null for accepted lines, else ``malformed`` or ``bad_value``.
     """
-    parsed = lines.select("line_id", "batch_id", "_id", "body", *typed_fields(F.col("body")))
+    # The object is a column of its own first, so that it is parsed once for all fields.
+    objects = lines.select("line_id", "batch_id", "_id", "body", json_object(F.col("body")).alias("_object"))
+    parsed = objects.select("line_id", "batch_id", "_id", "body", *typed_fields(F.col("_object")))
     reason = F.when(~F.col("_is_object"), "malformed").when(~F.col("accepted"), "bad_value")
     return parsed.withColumn("reason", reason).drop("_is_object")
 
