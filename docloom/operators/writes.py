@@ -78,8 +78,12 @@ def delete_named(base: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def bulk_index(base: DataFrame, actions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """All ``index`` actions in one bulk: per id the latest wins; id-less ones insert new documents."""
+    """All ``index`` actions in one bulk: per id the latest wins; id-less ones insert new documents.
+
+    Generated ids avoid those in ``taken``, by default every id that is stored or named by an action.
+    """
     fields = doc_fields(base)
+    taken = base.select("_id").union(actions.select("_id")) if taken is None else taken
     coll, _ = upsert(base, _pick(actions, "index", False, ["doc"]))
     idless = actions.filter((F.col("op") == "index") & F.col("_id").isNull()).dropDuplicates(["seq"])
     ids = assign_ids(idless, "seq", "action", taken, out_col="_gen")

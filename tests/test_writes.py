@@ -199,3 +199,9 @@ def test_replaying_over_its_own_output_loses_no_document(spark):
         assert len({r["_id"] for r in rows} - {None}) == len(rows) == 2 * k
         state = spark.createDataFrame(rows, COLLECTION_SCHEMA)
     assert W.bulk_index(state, log, state.select("_id")).count() == 12
+
+
+def test_loading_a_bulk_over_its_own_output_makes_new_ids(spark):
+    log = actions(spark, [(1, "index", None, doc("a"), None), (2, "index", "x", doc("b"), None)])
+    once = W.bulk_index(base_df(spark, {}), log)
+    assert sorted(r["_id"] for r in W.bulk_index(once, log).collect()) == ["action-1-1", "action-1-2", "x"]
