@@ -55,6 +55,12 @@ def normalize_query_text(q: Column | str) -> Column:
     return F.regexp_replace(trimmed, r"\s+", " ")
 
 
+def clean_labels(labels: Column | str) -> Column:
+    """A list of labels in lower case and without spaces around them: each once, in order, no null or empty ones."""
+    cleaned = F.transform(_col(labels), lambda label: F.lower(F.trim(label)))
+    return F.array_sort(F.array_distinct(F.filter(cleaned, lambda label: label != "")))
+
+
 def idf(df: Column, n: Column) -> Column:
     """Non-negative inverse document frequency ``ln(1 + (N - df + 0.5) / (df + 0.5))``."""
     return F.log(F.lit(1.0) + (n - df + F.lit(0.5)) / (df + F.lit(0.5)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import text
+from docloom.sources.tables import materialize
 
 
 def field_tokens(docs: DataFrame, fields: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -49,6 +50,31 @@ def term_dictionary(docs: DataFrame, fields: list[str]) -> DataFrame:
     return post.groupBy("field", "term").agg(F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("cf"))
 
 
+def significant_terms(docs: DataFrame, field: str, labels: str, size: int = 10, least: int = 3) -> DataFrame:
+    """The terms of ``field`` that set the documents of each label apart: ``label, rank, term, score, doc_count, label_docs, bg_count``.
+
+    With f as the share of the label's documents that hold a term, and b as its share of all documents, the score is
+    (f - b) * f / b. A term needs f above b and at least ``least`` documents of the label. Documents whose field has no
+    token do not count, and labels are compared once cleaned.
+    """
+    held = docs.select(text.clean_labels(labels).alias("labels"), F.array_distinct(text.tokens(field)).alias("terms")).filter(F.size("terms") > 0)
+    # A null label stands for all documents and a null term for any, so one aggregate gives every count.
+    or_any = lambda values: F.concat(F.array(F.lit(None).cast("string")), F.coalesce(values, F.array().cast("array<string>")))
+    pairs = held.select("terms", F.explode(or_any(F.col("labels"))).alias("label")).select("label", F.explode(or_any(F.col("terms"))).alias("term"))
+    counts = materialize(pairs.groupBy("label", "term").agg(F.count("*").alias("n")), "label-terms")
+
+    every = counts.filter("label is null and term is null").select("n").scalar()
+    of_label = counts.filter("label is not null and term is null").select("label", F.col("n").alias("label_docs"))
+    of_term = counts.filter("label is null and term is not null").select("term", F.col("n").alias("bg_count"))
+    own = counts.filter(F.col("label").isNotNull() & F.col("term").isNotNull() & (F.col("n") >= least)).withColumnRenamed("n", "doc_count")
+    found = own.join(of_term, "term").join(of_label, "label").withColumn("every", every)
+    found = found.filter(F.col("doc_count") * F.col("every") > F.col("bg_count") * F.col("label_docs"))
+    f, b = F.col("doc_count") / F.col("label_docs"), F.col("bg_count") / F.col("every")
+    best = Window.partitionBy("label").orderBy(F.desc("score"), "term")
+    ranked = found.withColumn("score", F.round((f - b) * f / b, 9)).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= size)
+    return ranked.select("label", "rank", "term", "score", "doc_count", "label_docs", "bg_count")
+
+
 def search_index(index: DataFrame, field: str, query: str, size: int = 10) -> DataFrame:
     """The ``size`` best documents for a text, from stored postings alone: ``rank, _id, _score``.
 

@@ -63,8 +63,8 @@ def with_targets(actions: DataFrame, taken: DataFrame | None, kind: str = "actio
     return keyed.unionByName(generated)
 
 
-def base_reset(base: DataFrame, fields: list[str]) -> Column:
-    return F.struct(F.lit(BASE_SEQ).alias("seq"), F.lit(True).alias("alive"), *[F.col(f).alias(f) for f in fields])
+def base_reset(base: DataFrame, fields: list[str], seq: Column | int = BASE_SEQ) -> Column:
+    return F.struct(F.lit(seq).alias("seq"), F.lit(True).alias("alive"), *[F.col(f).alias(f) for f in fields])
 
 
 def action_lattice(actions: DataFrame, fields: list[str]) -> list[Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docloom.operators import history as H
 from docloom.operators import replay as R
+from docloom.operators import sync as S
 from docloom.operators import writes as W
 from docloom.sources.collections import create_table, fresh_name, publish, save_table, write_rows
 from docloom.sources.tables import doc_actions, new_run_dir, user_docs
@@ -155,3 +156,10 @@ def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log with at most one action for each document, stored as a table to archive or resend."""
     return save_table(H.compact(doc_actions(spark, data_dir)), fresh_name("compact_log"))
+
+
+def late_write_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs of the documents in which a late change overwrote one issued after it, stored as a log that continues the first."""
+    log = doc_actions(spark, data_dir)
+    repairs = S.late_write_repairs(user_docs(spark, data_dir), log)
+    return save_table(S.as_change_log(repairs, log), fresh_name("late_write_repairs")).select("_id", "op", "doc", "set_fields")

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.functions.text import clean_labels
+from docloom.operators.reindex import reindex
 from docloom.sources import collections as C
-from docloom.sources.tables import new_run_dir, user_docs
+from docloom.sources.tables import doc_actions, new_run_dir, user_docs
 
 
 def collection_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,14 @@ def collection_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def collection_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the collection behind ``user_live`` with clean tags, catch up with the change log, then switch the alias."""
+    old = C.fresh_name("user_before")
+    C.create_table(user_docs(spark, data_dir), old)
+    C.add_alias(spark, old, "user_live")
+    return reindex(spark, "user_live", C.fresh_name("user_clean"), {"tags": clean_labels}, lambda: doc_actions(spark, data_dir))
+
+
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every document as one JSON object per line to a fresh folder; return ``_id, json``."""
     run = new_run_dir(spark, "json_export")

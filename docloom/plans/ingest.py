@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.operators import sync as S
 from docloom.plans.changes import ids_in_use
 from docloom.sources import ingest as I
-from docloom.sources.collections import create_table, fresh_name, write_rows
+from docloom.sources.collections import create_table, fresh_name, save_table, write_rows
 from docloom.sources.tables import doc_actions, ingest_lines, materialize, new_run_dir, user_docs
 
 
@@ -57,3 +58,12 @@ def schema_evolve_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_rows(outcome, f"{run}/outcome")
     loaded = create_table(coll, fresh_name("user_evolved"))
     return loaded.select("_id", I.as_json(loaded).alias("source"))
+
+
+def collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the lines as a full export: the fewest actions that make the collection equal to it, stored as a change log."""
+    run = new_run_dir(spark, "collection_sync")
+    parsed = materialize(I.parse_lines(ingest_lines(spark, data_dir)), "parsed-lines")  # read by the quarantine and twice by the comparison
+    write_rows(parsed.filter(~F.col("accepted")).select("line_id", "batch_id", "body", "reason"), f"{run}/quarantine")
+    actions = S.export_actions(user_docs(spark, data_dir), parsed)
+    return save_table(S.as_change_log(actions), fresh_name("user_sync")).select(actions.columns)

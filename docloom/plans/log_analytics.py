@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from docloom.functions import text
 from docloom.operators import batch_search as B
+from docloom.operators.completions import completions
 from docloom.plans.changes import bulk_mixed
-from docloom.sources.tables import doc_actions, materialize, read_table, search_requests, user_docs
+from docloom.sources.tables import TEXT_FIELDS, doc_actions, materialize, read_table, search_requests, user_docs
 
 
 def _run(spark: SparkSession, data_dir: str) -> B.BatchSearch:
@@ -81,6 +82,11 @@ def search_log_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "q_norm", "requests")
 
 
+def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search-as-you-type table: for every beginning of a logged search, the ten sent most often that find something."""
+    return completions(search_requests(spark, data_dir), user_docs(spark, data_dir), list(TEXT_FIELDS))
+
+
 def approx_query_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised query texts sent in at least one percent of all requests.
 

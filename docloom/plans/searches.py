@@ -241,3 +241,8 @@ def deep_page_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     work_dir = work_dir or new_run_dir(spark, "deep_page_export")
     out = export_pages.export(deep_page_rows(spark, data_dir), f"{work_dir}/export", page_size=DEEP_PAGE_SIZE)
     return out.select(F.col("rank").cast("bigint"), "page", "_id", "_score")
+
+
+def significant_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag, the ten bio terms that most set its documents apart from the whole collection."""
+    return P.significant_terms(user_docs(spark, data_dir), "bio", "tags").withColumnsRenamed({"label": "tag", "label_docs": "tag_docs"})
