@@ -4,8 +4,8 @@ The index key of a text is a 64-bit hash. A directory maps the key's leading bit
 starts with one bucket, and doubles as long as some bucket holds more than ``capacity`` texts, up to
 ``MAX_BITS``. Each bucket is a range of keys that one task owns. The owner goes through its texts in key
 order, chains the different texts that share a key, compares them byte by byte, and writes one entry for
-each text. The entries stay in the shared folder, in one folder per bucket, so that a later look-up reads
-one bucket.
+each text. The entries stay in the shared folder, in one folder per bucket, with the directory beside them.
+``look_up`` finds texts in a stored index and reads only the buckets that they fall in.
 
 Copies within a batch of rows are merged before anything moves, so a text that makes up a third of a corpus
 reaches its owner as one row per batch, and the texts themselves move once.
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.sources.tables import new_run_dir
@@ -28,6 +28,7 @@ from docloom.sources.tables import new_run_dir
 MAX_BITS = 16
 #: Texts in a bucket before it is split.
 CAPACITY = 2_000
+_DIRECTORY = "buckets array<int>"
 _ENTRY = "bucket int, key long, text_sha256 string, keep_id long, group_size long"
 
 
@@ -58,12 +59,14 @@ def directory(counts: dict[int, int], capacity: int) -> list[int]:
     return buckets
 
 
-def build_index(docs: DataFrame, capacity: int = CAPACITY, key=_key) -> DataFrame:
+def build_index(docs: DataFrame, capacity: int = CAPACITY, key=_key, path: str | None = None) -> DataFrame:
     """Write the index of all texts and return its entries: bucket, key, text_sha256, keep_id, group_size.
 
-    ``keep_id`` is the largest doc_id among the copies of a text.
+    ``keep_id`` is the largest doc_id among the copies of a text. The index goes to the new folder ``path``, by default one
+    of its own in the shared folder.
     """
     spark = docs.sparkSession
+    path = path or f"{new_run_dir(spark, 'text-index')}/index"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("key", key(F.col("text")))
     counts = {r["prefix"]: r["count"] for r in texts.select("key").distinct().groupBy(_prefix(F.col("key")).alias("prefix")).count().collect()}
     buckets = directory(counts, capacity)
@@ -96,9 +99,29 @@ def build_index(docs: DataFrame, capacity: int = CAPACITY, key=_key) -> DataFram
 
     merged = texts.mapInArrow(merge_copies, "bucket int, key long, text binary, keep_id long, group_size long")
     owned = merged.repartition(max(buckets) + 1, "bucket").sortWithinPartitions("bucket", "key").mapInArrow(own, _ENTRY)
-    path = f"{new_run_dir(spark, 'text-index')}/entries"
-    owned.write.partitionBy("bucket").parquet(path)
-    return spark.read.schema(_ENTRY).parquet(path)
+    owned.write.partitionBy("bucket").parquet(f"{path}/entries")
+    spark.createDataFrame([(buckets,)], _DIRECTORY).write.parquet(f"{path}/directory")
+    return stored_entries(spark, path)
+
+
+def stored_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of the index in the folder ``path``."""
+    return spark.read.schema(_ENTRY).parquet(f"{path}/entries")
+
+
+def look_up(texts: DataFrame, path: str, key=_key) -> DataFrame:
+    """The rows of ``texts`` with ``keep_id`` and ``group_size`` of their text in a stored index, null for a text that it lacks.
+
+    A null text counts as empty.
+    """
+    spark = texts.sparkSession
+    buckets = spark.read.schema(_DIRECTORY).parquet(f"{path}/directory").first()["buckets"]
+    text = F.coalesce("text", F.lit(""))
+    asked = texts.select(F.struct("*").alias("_row"), F.sha2(text, 256).alias("_text"), _prefix(key(text)).alias("_prefix"))
+    wanted = {buckets[row["_prefix"]] for row in asked.select("_prefix").distinct().collect()}
+    entries = stored_entries(spark, path).filter(F.col("bucket").isin(sorted(wanted)))
+    entries = entries.select(F.col("text_sha256").alias("_entry"), F.struct("keep_id", "group_size").alias("_found"))
+    return asked.join(entries, F.col("_text") == F.col("_entry"), "left").select("_row.*", "_found.*")
 
 
 def _larger(a: int | None, b: int | None) -> int | None:

@@ -3,8 +3,10 @@
 ``targets`` shares a word budget between sources by weight, with a ceiling on how
 often a source may repeat. ``quotas`` turns the targets into whole blocks of equal
 size by the Sainte-Laguë method: the next block always goes to the source with the
-highest quotient target / (2 * blocks + 1). ``mix`` puts each source's documents in
-a seeded order, cuts that tape into blocks and takes a seeded run of them.
+highest quotient target / (2 * blocks + 1), and every training shard has a quota of its own.
+``mix`` puts each source's documents in a seeded order and cuts that tape into blocks. From a
+seeded start, each shard takes the next blocks that its quota allows, so that all shards have
+the target weights. At the end of the tape it goes on at the beginning.
 
 Only one row per source meets in a single task. Documents are numbered within
 (source, hash slice), so a source that holds a third of the corpus is spread over
@@ -100,10 +102,12 @@ def mix(
     max_repeats: int = 2,
     block_words: int = 64,
     seed: int = 17,
+    shards: int = 16,
 ) -> DataFrame:
-    """Words that the mix takes of each document: doc_id, source, size, source_size, target, taken.
+    """Words that the mix takes of each document: doc_id, source, size, source_size, target, taken, shards.
 
-    ``taken`` counts repeats and never exceeds ``max_repeats`` times the size. The same
+    ``taken`` counts repeats and never exceeds ``max_repeats`` times the size. ``shards`` has the training shard (from 1)
+    of each time that the block with the document's first word is taken. The same
     input and seed give the same result, whatever the partitioning.
     """
     order = F.xxhash64("doc_id", "source", F.lit(seed))
@@ -111,8 +115,9 @@ def mix(
     sized = sized.withColumn("_slice", F.pmod(F.col("_order"), F.lit(SLICES)))
     slices = sized.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     wanted = targets(slices.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share, max_repeats)
-    blocks = quotas(wanted, block_words).groupBy("source").agg(F.sum("blocks").alias("_quota"))
-    blocks = blocks.withColumnRenamed("source", "_source")
+    so_far = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
+    blocks = quotas(wanted, block_words, shards).withColumn("_until", so_far).groupBy(F.col("source").alias("_source"))
+    blocks = blocks.agg(F.max("_until").alias("_quota"), F.array_sort(F.collect_list("_until")).alias("_until"))
     wanted = wanted.join(blocks, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
     n = F.ceil(F.col("source_size") / block_words)
@@ -122,10 +127,11 @@ def mix(
         F.least(passes, F.lit(max_repeats)).alias("_passes"),
         F.when(passes < max_repeats, F.coalesce("_quota", F.lit(0)) - passes * n).otherwise(0).alias("_run"),
         F.when(n > 0, F.pmod(F.xxhash64("source", F.lit(seed)), n)).otherwise(0).alias("_start"),
+        "_until",
     )
     starts = F.sum("_words").over(Window.partitionBy("source").orderBy("_slice")) - F.col("_words")
     slices = slices.withColumn("_offset", starts).join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("_source"), F.col("_slice").alias("_slice_no"), "_offset", "source_size", "target", "_n", "_passes", "_run", "_start"
+        F.col("_source"), F.col("_slice").alias("_slice_no"), "_offset", "source_size", "target", "_n", "_passes", "_run", "_start", "_until"
     )
     in_slice = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
@@ -134,7 +140,20 @@ def mix(
         .withColumn("_end", F.col("_end") + F.col("_offset"))
     )
     taken = _taken_before(F.col("_end"), block_words) - _taken_before(F.col("_end") - F.col("size"), block_words)
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), _shards(block_words).alias("shards"))
+
+
+def _shards(block_words: int) -> Column:
+    """Shard of each time that the block with a document's first word is taken.
+
+    ``turn`` numbers the source's blocks in the order in which they are taken, and ``_until`` has the number of them that are
+    gone after each shard.
+    """
+    block = F.floor((F.col("_end") - F.col("size")) / block_words)
+    first = F.pmod(block - F.col("_start"), F.greatest("_n", F.lit(1)))
+    times = F.when(F.col("size") > 0, F.col("_passes") + (first < F.col("_run")).cast("int")).otherwise(0)
+    turns = F.transform(F.array_repeat(first, times.cast("int")), lambda turn, again: turn + again * F.col("_n"))
+    return F.transform(turns, lambda turn: F.size(F.filter("_until", lambda until: until <= turn)) + 1)
 
 
 def _taken_before(word: Column, block_words: int) -> Column:

@@ -49,6 +49,22 @@ def test_identical_texts(spark, texts, options):
             assert (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) == (max(ids), len(ids), i == max(ids), sha256(text.encode()).hexdigest())
 
 
+def test_a_stored_index_finds_texts_and_reads_only_their_buckets(spark, texts, tmp_path):
+    path = f"file://{tmp_path}/index"
+    exact_dedup.build_index(table(spark, texts), capacity=2, path=path)
+    asked = spark.createDataFrame([("known", texts[4]), ("empty", None), ("unknown", "not in there")], "key string, text string")
+    found = exact_dedup.look_up(asked, path)
+    assert {r["key"]: (r["keep_id"], r["group_size"]) for r in found.collect()} == {"known": (4, 1), "empty": (2, 2), "unknown": (None, None)}
+    assert exact_dedup.look_up(asked.limit(0), path).count() == 0
+    # Every other bucket is spoilt on purpose, so reading one would fail.
+    own = exact_dedup.stored_entries(spark, path).filter(F.col("text_sha256") == sha256(texts[4].encode()).hexdigest()).first()["bucket"]
+    others = [file for file in tmp_path.glob("index/entries/bucket=*/*.parquet") if file.parent.name != f"bucket={own}"]
+    for file in others:
+        file.write_bytes(b"spoilt")
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    assert others and exact_dedup.look_up(asked.filter("key = 'known'"), path).first()["keep_id"] == 4
+
+
 def test_directory_splits_only_overfull_buckets():
     buckets = exact_dedup.directory({0: 5, 1: 5, 2**15: 1}, 6)
     assert buckets[0] != buckets[1] and buckets[2**15] == buckets[-1] == max(buckets)

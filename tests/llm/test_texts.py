@@ -136,3 +136,15 @@ def test_mix_meets_its_targets(spark):
         assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=128)
     assert mixing.mix(table.limit(0)).count() == 0
     assert mixing.mixed_documents(table).columns == table.columns
+
+
+def test_every_shard_takes_its_quota_of_each_source(spark):
+    """Documents of one block each, so that blocks can be counted."""
+    sizes = {"a": 40, "b": 300, "c": 7, "d": 90}
+    docs = [(i, "w " * 64, source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    rows = mixing.mix(table, shards=5).collect()
+    assert all(len(r["shards"]) * 64 == r["taken"] for r in rows)
+    wanted = spark.createDataFrame(list({(r["source"], r["target"]) for r in rows}), "source string, target double")
+    for quota in mixing.quotas(wanted, 64, 5).collect():
+        assert sum(r["shards"].count(quota["shard"]) for r in rows if r["source"] == quota["source"]) == min(quota["blocks"], 2 * sizes[quota["source"]])
