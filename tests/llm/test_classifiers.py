@@ -1,7 +1,11 @@
-"""Held-out accuracy of the classifiers on made-up texts, and odd rows."""
+"""Held-out accuracy of the classifiers on made-up texts, odd rows, and plain versions of what they compute."""
 
+import itertools
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from docloom.llm import quality, toxicity
@@ -47,3 +51,41 @@ def test_accepted_documents_keep_their_columns(corpus):
     docs, labels = corpus
     kept = toxicity.accepted(docs, toxicity.fit(docs, labels))
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+
+
+def test_weights_equal_a_plain_update_of_one_coordinate_at_a_time(monkeypatch):
+    penalty = 2.0  # enough to leave some of the twelve features without a weight
+    monkeypatch.setattr(toxicity, "L1", penalty)
+    rng = random.Random(3)
+    constant = 2**toxicity.BITS
+    examples = [([*sorted(rng.sample(range(12), 4)), constant], int(rng.random() < 0.4)) for _ in range(60)]
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        least = 0.0 if i == constant else penalty
+        if abs(z[i]) <= least:
+            return 0.0
+        return -(z[i] - math.copysign(least, z[i])) / ((toxicity.BETA + math.sqrt(n[i])) / toxicity.ALPHA + toxicity.L2)
+
+    for at, label in examples * toxicity.EPOCHS:
+        weights = {i: weight(i) for i in at}
+        slope = 1 / (1 + math.exp(-sum(weights.values()))) - label
+        for i in at:
+            z[i] += slope - (math.sqrt(n[i] + slope**2) - math.sqrt(n[i])) / toxicity.ALPHA * weights[i]
+            n[i] += slope**2
+    learnt = dict(toxicity._learn([(np.array(at), label) for at, label in examples]))
+    expected = {-1 if i == constant else i: weight(i) for i in z if i == constant or weight(i)}
+    assert 1 < len(expected) < 13 and learnt == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("stay", [-1.0, 0.0, 2.5])
+def test_chances_of_lines_equal_the_sum_over_all_ways_to_label_them(stay):
+    rng = np.random.default_rng(4)
+    counts = np.array([3, 1, 6, 2])
+    odds = rng.normal(size=counts.sum()) * 2
+    expected = []
+    for own in np.split(odds, np.cumsum(counts)[:-1]):
+        ways = list(itertools.product([0, 1], repeat=len(own)))
+        heft = np.array([math.exp(own @ way + stay * sum(a == b for a, b in itertools.pairwise(way))) for way in ways])
+        expected += [heft[[way[i] == 1 for way in ways]].sum() / heft.sum() for i in range(len(own))]
+    assert 1 / (1 + np.exp(-quality.marginals(odds, counts, stay)[0])) == pytest.approx(expected)
