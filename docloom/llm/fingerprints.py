@@ -8,8 +8,10 @@ check values.
 
 Subtracting one version's table from the other's cancels the common pieces. A cell left
 with a single digest gives it away, and taking it out of its other cells frees the next
-one (peeling). A comparison that gets stuck is repeated with a table twice as large,
-until every differing digest is recovered.
+one (peeling). The first table is that of the stored fingerprints, which tells up to about
+a dozen differing pieces. A comparison that gets stuck is repeated with a table in
+proportion to the texts, then with one twice as large each time, until every differing
+digest is recovered. ``stored_differences`` compares stored fingerprints without the texts.
 
 ``differences`` keeps cells as rows that stay in the partition of their comparison, so
 all rounds of peeling run without another shuffle, and work grows in proportion to the
@@ -44,12 +46,13 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """A small table as text: number and exclusive or of the digests of each cell, in hexadecimal."""
+    """A small table as text: number and exclusive or of the digests of each cell, and of their check values, in hexadecimal."""
     last = 2**STORED_BITS - 1
 
     def cell(held: Column, part: Column, at: Column) -> Column:
         own = F.filter(held, lambda d: F.call_function("shiftrightunsigned", d, part * CELL_BITS).bitwiseAND(F.lit(last)) == at)
-        return F.concat_ws(":", F.hex(F.size(own)), F.hex(F.aggregate(own, F.lit(0).cast("long"), lambda all, d: all.bitwiseXOR(d))))
+        joined = lambda value: F.hex(F.aggregate(own, F.lit(0).cast("long"), lambda all, d: all.bitwiseXOR(value(d))))
+        return F.concat_ws(":", F.hex(F.size(own)), joined(lambda d: d), joined(F.xxhash64))
 
     def cells(held: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(PARTS * (last + 1) - 1))
@@ -88,14 +91,21 @@ def _peeled(cells: DataFrame, part: int) -> DataFrame:
     return _summed(cells.select("pair", "bits", F.explode(F.when(single, F.array(found, *others)).otherwise(F.array(same))).alias("cell")))
 
 
-def _attempt(pairs: DataFrame, larger: int) -> DataFrame:
-    """pair, removed, added, stuck: one comparison of every pair with tables 2**larger times the usual size."""
-    expected = F.ceil(F.log2(F.size("left") + F.size("right") + 2)).cast("int") - 1 + larger
-    bits = F.least(expected, F.lit(CELL_BITS))
+def _attempt(pairs: DataFrame, larger: int | None) -> DataFrame:
+    """pair, removed, added, stuck: one comparison of every pair with tables 2**larger times the usual size.
+
+    Without ``larger``, the tables are those of the stored fingerprints.
+    """
+    usual = F.ceil(F.log2(F.size("left") + F.size("right") + 2)).cast("int") - 1
+    bits = F.least(F.lit(STORED_BITS) if larger is None else usual + larger, F.lit(CELL_BITS))
     sides = F.concat(F.transform("left", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))), F.transform("right", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
     digests = pairs.repartition("pair").select("pair", bits.alias("bits"), F.explode(sides).alias("one"))
     places = [_cell(_place(F.col("one.d"), part, F.col("bits")), F.col("one.n"), F.col("one.d"), F.xxhash64("one.d")) for part in range(PARTS)]
-    cells = _summed(digests.select("pair", "bits", F.explode(F.array(*places)).alias("cell")))
+    return _told(_summed(digests.select("pair", "bits", F.explode(F.array(*places)).alias("cell"))))
+
+
+def _told(cells: DataFrame) -> DataFrame:
+    """pair, removed, added, stuck: what peeling recovers from subtracted tables."""
     for _ in range(PASSES):
         for part in range(PARTS):
             cells = _peeled(cells, part)
@@ -107,6 +117,25 @@ def _attempt(pairs: DataFrame, larger: int) -> DataFrame:
     )
 
 
+def stored_differences(pairs: DataFrame) -> DataFrame:
+    """Subtract and peel stored fingerprints: pair, removed, added, stuck.
+
+    ``pairs`` has a unique long ``pair`` and the fingerprints ``left`` and ``right``. Equal ones have no row. Where ``stuck``
+    is true, more differs than they can tell, and ``differences`` needs the digests.
+    """
+    numbers = lambda cell: F.transform(F.split(cell, ":"), lambda number: F.conv(number, 16, -10).cast("long"))
+    table = lambda side: F.transform(F.split(side, r"\."), numbers).alias(side)
+
+    def subtract(both: Column, i: Column) -> Column:
+        place = F.shiftright(i, STORED_BITS).cast("long") * 2**CELL_BITS + i % 2**STORED_BITS
+        left, right = both["left"], both["right"]
+        return _cell(place, left[0] - right[0], left[1].bitwiseXOR(right[1]), left[2].bitwiseXOR(right[2]))
+
+    tables = pairs.repartition("pair").select("pair", F.arrays_zip(table("left"), table("right")).alias("both"))
+    cells = tables.select("pair", F.lit(STORED_BITS).alias("bits"), F.explode(F.transform("both", subtract)).alias("cell"))
+    return _told(_summed(cells))
+
+
 def differences(pairs: DataFrame) -> DataFrame:
     """Recover what differs between two versions: pair, removed, added.
 
@@ -114,7 +143,7 @@ def differences(pairs: DataFrame) -> DataFrame:
     has a row for each pair with a difference: digests only in ``left`` and only in ``right``.
     Pairs that even the largest table cannot tell apart are compared digest by digest.
     """
-    done, larger = None, 0
+    done, larger = None, None
     while True:
         tried = materialize(_attempt(pairs, larger), "fingerprints")
         done = tried.filter("not stuck") if done is None else done.union(tried.filter("not stuck"))
@@ -123,7 +152,7 @@ def differences(pairs: DataFrame) -> DataFrame:
             rest = pairs.join(stuck, "pair", "left_semi")
             exact = [F.array_except(a, b).alias(name) for a, b, name in (("left", "right", "removed"), ("right", "left", "added"))]
             return done.drop("stuck").union(rest.select("pair", *exact))
-        pairs, larger = pairs.join(stuck, "pair", "left_semi"), larger + 1
+        pairs, larger = pairs.join(stuck, "pair", "left_semi"), 0 if larger is None else larger + 1
 
 
 def likeness(left: Column, removed: Column, added: Column) -> Column:

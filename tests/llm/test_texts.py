@@ -109,6 +109,19 @@ def test_fingerprints_recover_what_differs(spark, monkeypatch, bits):
     assert len(set(marks.values())) == len(marks)
 
 
+def test_stored_fingerprints_tell_small_differences_without_the_texts(spark):
+    rng = random.Random(10)
+    lines = ["".join(rng.choices("abcdefgh ", k=40)) for _ in range(400)]
+    edits = [(0, "", ""), (1, "", "new"), *[(n + 2, "\n".join(lines), "\n".join(["new"] * bool(n) + lines[n:])) for n in (0, 1, 4, 300)]]
+    digests = spark.createDataFrame(edits, "pair long, a string, b string").select("pair", *[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"])
+    marks = digests.select("pair", fingerprints.fingerprint(F.col("a")).alias("left"), fingerprints.fingerprint(F.col("b")).alias("right"))
+    found = {r["pair"]: r for r in fingerprints.stored_differences(marks).collect()}
+    assert set(found) == {1, 3, 6, 302} and [found[i]["stuck"] for i in sorted(found)] == [False, False, False, True]
+    for r in digests.filter("pair in (1, 3, 6)").collect():
+        own = found[r["pair"]]
+        assert (set(own["removed"]), set(own["added"])) == (set(r["a"]) - set(r["b"]), set(r["b"]) - set(r["a"]))
+
+
 def test_quotas_go_to_the_highest_quotients(spark):
     rng = random.Random(7)
     wanted = {f"s{i}": rng.choice([0.0, 1.0, 37.5, 640.0, 5000.0]) * rng.random() for i in range(12)}
