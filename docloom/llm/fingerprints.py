@@ -8,10 +8,9 @@ check values.
 
 Subtracting one version's table from the other's cancels the common pieces. A cell left
 with a single digest gives it away, and taking it out of its other cells frees the next
-one (peeling). The first table is that of the stored fingerprints, which tells up to about
-a dozen differing pieces. A comparison that gets stuck is repeated with a table in
-proportion to the texts, then with one twice as large each time, until every differing
-digest is recovered. ``stored_differences`` compares stored fingerprints without the texts.
+one (peeling). A comparison that gets stuck is repeated with a table twice as large,
+until every differing digest is recovered. ``stored_differences`` compares stored
+fingerprints without the texts; it tells up to about a dozen differing pieces.
 
 ``differences`` keeps cells as rows that stay in the partition of their comparison, so
 all rounds of peeling run without another shuffle, and work grows in proportion to the
@@ -91,13 +90,10 @@ def _peeled(cells: DataFrame, part: int) -> DataFrame:
     return _summed(cells.select("pair", "bits", F.explode(F.when(single, F.array(found, *others)).otherwise(F.array(same))).alias("cell")))
 
 
-def _attempt(pairs: DataFrame, larger: int | None) -> DataFrame:
-    """pair, removed, added, stuck: one comparison of every pair with tables 2**larger times the usual size.
-
-    Without ``larger``, the tables are those of the stored fingerprints.
-    """
-    usual = F.ceil(F.log2(F.size("left") + F.size("right") + 2)).cast("int") - 1
-    bits = F.least(F.lit(STORED_BITS) if larger is None else usual + larger, F.lit(CELL_BITS))
+def _attempt(pairs: DataFrame, larger: int) -> DataFrame:
+    """pair, removed, added, stuck: one comparison of every pair with tables 2**larger times the usual size."""
+    expected = F.ceil(F.log2(F.size("left") + F.size("right") + 2)).cast("int") - 1 + larger
+    bits = F.least(expected, F.lit(CELL_BITS))
     sides = F.concat(F.transform("left", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))), F.transform("right", lambda d: F.struct(d.alias("d"), F.lit(-1).alias("n"))))
     digests = pairs.repartition("pair").select("pair", bits.alias("bits"), F.explode(sides).alias("one"))
     places = [_cell(_place(F.col("one.d"), part, F.col("bits")), F.col("one.n"), F.col("one.d"), F.xxhash64("one.d")) for part in range(PARTS)]
@@ -143,7 +139,7 @@ def differences(pairs: DataFrame) -> DataFrame:
     has a row for each pair with a difference: digests only in ``left`` and only in ``right``.
     Pairs that even the largest table cannot tell apart are compared digest by digest.
     """
-    done, larger = None, None
+    done, larger = None, 0
     while True:
         tried = materialize(_attempt(pairs, larger), "fingerprints")
         done = tried.filter("not stuck") if done is None else done.union(tried.filter("not stuck"))
@@ -152,7 +148,7 @@ def differences(pairs: DataFrame) -> DataFrame:
             rest = pairs.join(stuck, "pair", "left_semi")
             exact = [F.array_except(a, b).alias(name) for a, b, name in (("left", "right", "removed"), ("right", "left", "added"))]
             return done.drop("stuck").union(rest.select("pair", *exact))
-        pairs, larger = pairs.join(stuck, "pair", "left_semi"), 0 if larger is None else larger + 1
+        pairs, larger = pairs.join(stuck, "pair", "left_semi"), larger + 1
 
 
 def likeness(left: Column, removed: Column, added: Column) -> Column:
