@@ -54,7 +54,10 @@ def _documents(base: DataFrame, changes: DataFrame) -> DataFrame:
 def _with_ids(rows: DataFrame, taken: DataFrame, kind: str) -> DataFrame:
     """Gives an id to the rows that have ``made_by``."""
     ids = assign_ids(rows.filter("made_by is not null"), "made_by", kind, taken, out_col="new_id")
-    return rows.join(ids, "made_by", "left").withColumn("_id", F.coalesce("_id", "new_id")).drop("new_id", "made_by")
+    # Most rows have no ``made_by``. Their ``_id`` spreads them over the tasks; in a row with ``made_by`` it is null and adds nothing.
+    spread = rows.withColumn("at", F.xxhash64("made_by", "_id"))
+    found = spread.join(ids.withColumn("at", F.xxhash64("made_by")), ["made_by", "at"], "left")
+    return found.withColumn("_id", F.coalesce("_id", "new_id")).drop("new_id", "made_by", "at")
 
 
 def collection(spark: SparkSession, base: DataFrame, changes: str, kind: str = "action") -> DataFrame:

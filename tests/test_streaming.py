@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -15,6 +16,7 @@ from docloom.operators.query import Match
 from docloom.plans import streams
 from docloom.sources import ingest as I
 from docloom.streaming import jobs as J
+from docloom.streaming import state as S
 from docloom.streaming import versions as V
 from tests.compare import assert_same_rows
 from tests.test_writes import actions, base_df, doc
@@ -164,3 +166,18 @@ def test_versions_hold_every_batch_once():
         holds[epoch] = {epoch}.union(*(holds[v] for v in V.taken_up(epoch)))
         parts = [holds[v] for v in V.whole(epoch)]
         assert sorted(b for part in parts for b in part) == list(range(epoch + 1)) and len(parts) <= 8
+
+
+def test_documents_with_an_id_are_spread_over_the_tasks_when_others_get_theirs(spark):
+    rows = spark.range(2_000).selectExpr("if(id < 20, null, string(id)) as _id", "if(id < 20, id, null) as made_by", "id as age")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = S._with_ids(rows, rows.select("_id"), "line").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r["_id"]: r["age"] for r in found} == {f"line-{i}-1" if i < 20 else str(i): i for i in range(2_000)}
+    assert max(Counter(r["task"] for r in found).values()) < 500
