@@ -149,7 +149,7 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
     n_chunks = F.greatest(F.lit(1), F.ceil(bounds["n"] / F.lit(chunk_rows)))
     width = F.greatest(F.lit(1), F.ceil((bounds["hi"] - bounds["lo"] + F.lit(1)) / n_chunks))
     valid = valid.withColumn("chunk", F.floor((F.col("seq") - bounds["lo"]) / width).cast("long"))
-    lat = valid.select("target", "chunk", "seq", "batch_id", "ts", "op", "_id", "doc", "set_fields", *action_lattice(valid, fields))
+    lat = valid.select("target", "chunk", *action_lattice(valid, fields))
 
     touched = valid.select("target").distinct()
     stored = base.join(touched.withColumnRenamed("target", "_id"), "_id", "left_semi").select(
@@ -159,8 +159,7 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
         *[F.lit(None).cast(lat.schema[f"set_{f}"].dataType).alias(f"set_{f}") for f in fields],
     )
     chunk_sums = (
-        lat.select("target", "chunk", "reset", *[f"set_{f}" for f in fields])
-        .unionByName(stored)
+        lat.unionByName(stored)
         .groupBy("target", "chunk")
         .agg(*merge_aggs(fields))
     )
@@ -172,7 +171,9 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
         *[F.max(f"set_{f}").over(prior).alias(f"s0_{f}") for f in fields],
     ).filter(F.col("chunk") >= 0)
 
-    x = lat.join(starts, ["target", "chunk"], "left")
+    # The summaries repeat the values of ``doc``, so they are made again after the actions have moved.
+    x = valid.select("target", "chunk", "seq", "batch_id", "ts", "op", "doc", "set_fields").join(starts, ["target", "chunk"], "left")
+    x = x.select("*", *action_lattice(x, fields))
     inner = Window.partitionBy("target", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_br", F.greatest(F.col("r0"), F.max("reset").over(inner)))
     for f in fields:
