@@ -72,8 +72,8 @@ def collection(spark: SparkSession, base: DataFrame, changes: str, kind: str = "
 
 
 def _write_index(postings: DataFrame, out_dir: str, epoch: int) -> None:
-    # In the order of the terms, so that a search for some of them reads few row groups.
-    V.write_version(postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term"), f"{out_dir}/index", epoch)
+    # In the order of the terms, so that a search for some of them reads few row groups. The documents of a frequent term go to several tasks.
+    V.write_version(postings.repartitionByRange("field", "term", *KEY).sortWithinPartitions("field", "term"), f"{out_dir}/index", epoch)
 
 
 def _latest(postings: DataFrame, touched: DataFrame | None) -> DataFrame:

@@ -181,3 +181,14 @@ def test_documents_with_an_id_are_spread_over_the_tasks_when_others_get_theirs(s
             spark.conf.set(name, value)
     assert {r["_id"]: r["age"] for r in found} == {f"line-{i}-1" if i < 20 else str(i): i for i in range(2_000)}
     assert max(Counter(r["task"] for r in found).values()) < 500
+
+
+def test_the_postings_of_one_frequent_term_are_written_by_several_tasks(spark, tmp_path):
+    postings = spark.range(0, 20_000, 1, 4).selectExpr("'sex' as field", "'x' as term", "cast(id as string) as _id", "cast(null as long) as made_by", "1L as tf", "1L as dl", "-1 as since")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions stay apart
+    S._write_index(postings, str(tmp_path), S.STORED)
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    written = spark.read.parquet(f"{tmp_path}/index/v={S.STORED}")
+    sizes = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 5_000
