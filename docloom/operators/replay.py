@@ -33,6 +33,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docloom.operators.ids import assign_ids
 from docloom.sources.tables import materialize
@@ -151,18 +152,14 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
     valid = valid.withColumn("chunk", F.floor((F.col("seq") - bounds["lo"]) / width).cast("long"))
     lat = valid.select("target", "chunk", *action_lattice(valid, fields))
 
-    touched = valid.select("target").distinct()
-    stored = base.join(touched.withColumnRenamed("target", "_id"), "_id", "left_semi").select(
+    stored = base.select(
         F.col("_id").alias("target"),
         F.lit(-1).cast("long").alias("chunk"),
         base_reset(base, fields).alias("reset"),
         *[F.lit(None).cast(lat.schema[f"set_{f}"].dataType).alias(f"set_{f}") for f in fields],
     )
-    chunk_sums = (
-        lat.unionByName(stored)
-        .groupBy("target", "chunk")
-        .agg(*merge_aggs(fields))
-    )
+    # A stored document is a summary already, so it moves once: to the summaries of its chunks.
+    chunk_sums = lat.groupBy("target", "chunk").agg(*merge_aggs(fields)).unionByName(stored)
     prior = Window.partitionBy("target").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = chunk_sums.select(
         "target",
@@ -185,6 +182,13 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
     )
 
 
+def _comparable(value: Column, kind: T.DataType) -> Column:
+    """A value that is equal for equal values only, and short: a text of 32 bytes or more becomes its SHA-256 digest."""
+    if not isinstance(kind, T.StringType):
+        return value
+    return F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+
+
 def replay_report(
     base: DataFrame,
     actions: DataFrame,
@@ -202,8 +206,10 @@ def replay_report(
     fields = doc_fields(base)
     # Deduplicated actions with their targets feed four branches below: computed once.
     a = actions if prepared else prepare_actions(actions, _known_ids(base, actions) if taken is None else taken)
-    valid = a.filter("valid")
-    x = states_before(base, valid, chunk_rows)
+    # The outcomes only depend on which values are equal, so long texts need not move.
+    doc = F.struct(*[_comparable(F.col("doc")[f], base.schema[f].dataType).alias(f) for f in fields])
+    valid = a.filter("valid").withColumn("doc", F.when(F.col("doc").isNotNull(), doc))
+    x = states_before(base.select("_id", *[_comparable(F.col(f), base.schema[f].dataType).alias(f) for f in fields]), valid, chunk_rows)
     alive, sets = F.col("alive"), F.col("set_fields")
     changed = reduce(
         lambda acc, f: acc | (F.array_contains(sets, f) & ~F.col(f"was_{f}").eqNullSafe(F.col("doc")[f])), fields, F.lit(False)

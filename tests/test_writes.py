@@ -205,3 +205,13 @@ def test_loading_a_bulk_over_its_own_output_makes_new_ids(spark):
     log = actions(spark, [(1, "index", None, doc("a"), None), (2, "index", "x", doc("b"), None)])
     once = W.bulk_index(base_df(spark, {}), log)
     assert sorted(r["_id"] for r in W.bulk_index(once, log).collect()) == ["action-1-1", "action-1-2", "x"]
+
+
+def test_the_report_compares_long_texts_without_moving_them(spark, monkeypatch):
+    long = "x" * 5_000
+    log = [(1, "update", "a", doc(bio=long), ["bio"]), (2, "update", "a", doc(bio=long + "y"), ["bio"]), (3, "index", "b", doc(bio=long), None), (4, "update", "b", doc(bio=long), ["bio"])]
+    moved, scan = [], R.states_before
+    monkeypatch.setattr(R, "states_before", lambda base, valid, rows: moved.extend([base.select("bio"), valid.select("doc.bio")]) or scan(base, valid, rows))
+    report = R.replay_report(base_df(spark, {"a": dict(zip(FIELDS, doc(bio=long)))}), actions(spark, log)).collect()
+    assert {r["seq"]: r["result"] for r in report} == {1: "noop", 2: "updated", 3: "created", 4: "noop"}
+    assert all(r["size"] <= 32 for values in moved for r in values.select(F.octet_length("bio").alias("size")).collect())
