@@ -163,3 +163,12 @@ def test_impact_equals_comparing_the_hits_of_both_states(spark, data_root):
     expected = [(q, len(was), len(now := hits[1][q]), len(was - now), len(now - was)) for q, was in hits[0].items()]
     got = [tuple(r) for r in log_analytics.search_impact(spark, folder).collect()]
     assert sorted(got) == sorted(expected) and sum(r[3] for r in got) > 100 < sum(r[4] for r in got)
+
+
+def test_highlights_of_a_hit_that_many_requests_return(spark):
+    docs = spark.createDataFrame([("1", "That thatch, THAT", 20, None, None), ("2", "hat", 30, None, "that")], "_id string, name string, age bigint, sex string, bio string")
+    rows = [(i, "name", "match", q, None, None, None, None) for i, q in enumerate(["that", "THAT", " that ", "hat"])]
+    bs = B.run(docs, spark.createDataFrame(rows, "query_id bigint, field string, mode string, q string, age_from string, age_to string, page_from int, page_size int"))
+    found = B.highlights(bs, docs, B.pages(bs))
+    marked = "<font color='red'>That</font> thatch, <font color='red'>THAT</font>"
+    assert sorted(map(tuple, found.collect())) == [(0, 1, "1", marked), (1, 1, "1", marked), (2, 1, "1", marked), (3, 1, "2", "<font color='red'>hat</font>")]
