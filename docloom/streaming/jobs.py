search_index_stream: read each batch once and give ids before postings join

Symptom: search_index_stream read every micro-batch twice, merged the changes so far several times, and joined all postings twice to return the index.
Evidence: Over 300,000 documents (0.08 GB) the plans held 23 exchanges and 18 sorts; 20.8 million rows were read and 1,012 MB shuffled.
Fix: The summaries of changed documents now hold the last batch that changed them, which replaces a separate list made from a second read. New documents get their ids before the postings are joined, so one join does for both. An index folder begun with an earlier version has to be built anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1403 s, shuffle 11.15 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.46 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 805 -> 763 MB; at 6 GB of input CPU 8226 -> 7473 s, shuffle 66.64 -> 55.00 GB, spill 4.94 -> 4.94 GB, read 22.12 -> 15.19 GB, longest task 49 -> 56 s, peak JVM execution memory of a task 1845 -> 1225 MB; with hot keys, at 1 GB of input CPU 1491 -> 1350 s, shuffle 11.14 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.46 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 805 -> 763 MB.

@@ -178,8 +178,8 @@ def index_stream(
     S.index_stored(spark, base, out_dir, fields)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        S.add(spark, _valid(df), f"{out_dir}/changes", epoch)
-        S.index_changed(spark, base, _valid(df), out_dir, fields, epoch)
+        S.add(spark, _valid(df), f"{out_dir}/changes", epoch, dated=True)
+        S.index_changed(spark, base, out_dir, fields, epoch)
 
     _run_stream(spark, stream, batch, f"{out_dir}/checkpoint", max_batches)
     return S.index(spark, base, out_dir)

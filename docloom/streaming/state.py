@@ -7,6 +7,8 @@ ids when the collection is read, so no id that a client sends later can meet one
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +27,27 @@ def _made_by() -> Column:
 
 
 def _merged(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*KEY).agg(*R.merge_aggs([c.removeprefix("set_") for c in changes.columns if c.startswith("set_")]))
+    aggs = R.merge_aggs([c.removeprefix("set_") for c in changes.columns if c.startswith("set_")])
+    if "since" in changes.columns:
+        aggs.append(F.max("since").alias("since"))
+    return changes.groupBy(*KEY).agg(*aggs)
 
 
-def add(spark: SparkSession, valid: DataFrame, changes: str, epoch: int) -> None:
-    """Write a batch of valid actions to the folder ``changes``."""
+def add(spark: SparkSession, valid: DataFrame, changes: str, epoch: int, dated: bool = False) -> None:
+    """Write a batch of valid actions to the folder ``changes``. ``dated`` also keeps each document's last batch, in ``since``."""
     fields = valid.schema["doc"].dataType.names
-    found = _merged(valid.select("_id", _made_by(), *R.action_lattice(valid, fields)))
+    since = [F.lit(epoch).alias("since")] if dated else []
+    found = _merged(valid.select("_id", _made_by(), *R.action_lattice(valid, fields), *since))
     if earlier := V.read(spark, changes, V.taken_up(epoch)):
         found = _merged(found.unionByName(earlier.drop("v")))
     V.write_version(found, changes, epoch)
 
 
-def _changes(spark: SparkSession, changes: str) -> DataFrame | None:
-    done = V.versions(spark, changes)
-    found = V.read(spark, changes, V.whole(done[-1])) if done else None
-    return _merged(found.drop("v")) if found else None
+def _changes(spark: SparkSession, changes: str, epoch: int) -> DataFrame:
+    """One summary for each document that a batch up to ``epoch`` has changed."""
+    parts = V.whole(epoch)
+    found = V.read(spark, changes, parts).drop("v")
+    return _merged(found) if len(parts) > 1 else found  # a single version is merged already
 
 
 def _documents(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -62,9 +69,10 @@ def _with_ids(rows: DataFrame, taken: DataFrame, kind: str) -> DataFrame:
 
 def collection(spark: SparkSession, base: DataFrame, changes: str, kind: str = "action") -> DataFrame:
     """The stored collection ``base`` with all changes so far. ``kind`` begins the generated ids."""
-    found = _changes(spark, changes)
-    if not found:
+    done = V.versions(spark, changes)
+    if not done:
         return base
+    found = _changes(spark, changes, done[-1])
     return _with_ids(_documents(base, found), base.select("_id").union(found.select("_id")), kind).select(base.columns)
 
 
@@ -76,14 +84,17 @@ def _write_index(postings: DataFrame, out_dir: str, epoch: int) -> None:
     V.write_version(postings.repartitionByRange("field", "term", *KEY).sortWithinPartitions("field", "term"), f"{out_dir}/index", epoch)
 
 
-def _latest(postings: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """Postings that no later batch has replaced. ``touched`` names the documents of each batch, in ``since``."""
-    if not touched:
-        return postings
-    last = touched.groupBy(*KEY).agg(F.max("since").alias("last"))
-    same = F.col("p._id").eqNullSafe(F.col("t._id")) & F.col("p.made_by").eqNullSafe(F.col("t.made_by"))
-    found = postings.alias("p").join(last.alias("t"), same, "left")
-    return found.filter(F.col("since") == F.coalesce("last", F.lit(STORED))).select("p.*")
+def _same_document(one: str, other: str) -> Column:
+    return reduce(Column.__and__, (F.col(f"{one}.{key}").eqNullSafe(F.col(f"{other}.{key}")) for key in KEY))
+
+
+def _latest(postings: DataFrame, changed: DataFrame) -> DataFrame:
+    """Postings that no later batch has replaced, with the ``new_id`` of their document.
+
+    ``changed`` has the last batch of each changed document, in ``since``, and its ``new_id``.
+    """
+    found = postings.alias("p").join(changed.alias("c"), _same_document("p", "c"), "left")
+    return found.filter(F.col("p.since") == F.coalesce("c.since", F.lit(STORED))).select("p.*", "c.new_id")
 
 
 def _postings(docs: DataFrame, fields: list[str], epoch: int) -> DataFrame:
@@ -99,26 +110,36 @@ def index_stored(spark: SparkSession, base: DataFrame, out_dir: str, fields: lis
         _write_index(_postings(base.withColumn("made_by", F.lit(None).cast("long")), fields, STORED), out_dir, STORED)
 
 
-def index_changed(spark: SparkSession, base: DataFrame, valid: DataFrame, out_dir: str, fields: list[str], epoch: int) -> None:
-    """Index the documents that a batch of valid actions has touched, as they are with all changes so far."""
-    touched = spark.read.parquet(V.write_version(valid.select("_id", _made_by()).distinct().withColumn("since", F.lit(epoch)), f"{out_dir}/touched", epoch))
-    named, new = touched.filter("made_by is null").select("_id"), touched.filter("_id is null").select("made_by")
-    changes = _changes(spark, f"{out_dir}/changes")
-    changes = changes.join(named, "_id", "left_semi").unionByName(changes.join(new, "made_by", "left_semi").select(changes.columns))
+def _changed_by(spark: SparkSession, changes: str, epoch: int) -> DataFrame:
+    """The summaries of the documents that batch ``epoch`` has changed, with all changes so far."""
+    newest, *older = V.whole(epoch)
+    found = V.read(spark, changes, [newest]).filter(F.col("since") == epoch).drop("v")
+    if not older:
+        return found
+    known = V.read(spark, changes, older).drop("v").alias("k").join(found.select(*KEY).alias("f"), _same_document("k", "f"), "left_semi")
+    return _merged(found.unionByName(known))
+
+
+def index_changed(spark: SparkSession, base: DataFrame, out_dir: str, fields: list[str], epoch: int) -> None:
+    """Index the documents that batch ``epoch`` has changed, as they are with all changes so far."""
+    changes = _changed_by(spark, f"{out_dir}/changes", epoch)
+    named = changes.filter("_id is not null").select("_id")
     found = _postings(_documents(base.join(named, "_id", "left_semi"), changes), fields, epoch)
     if earlier := V.read(spark, f"{out_dir}/index", V.taken_up(epoch)):
-        found = _latest(earlier.drop("v").unionByName(found), _touched(spark, out_dir))
+        changed = _changes(spark, f"{out_dir}/changes", epoch).select(*KEY, "since", F.lit(None).alias("new_id"))
+        found = _latest(earlier.drop("v"), changed).drop("new_id").unionByName(found)
     _write_index(found, out_dir, epoch)
 
 
-def _touched(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return V.read(spark, f"{out_dir}/touched", V.versions(spark, f"{out_dir}/touched"))
-
-
 def index(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
     """The current index: ``field, term, _id, tf, dl``."""
-    done = V.versions(spark, f"{out_dir}/index")
-    found = V.read(spark, f"{out_dir}/index", [STORED, *V.whole(done[-1])])
-    touched = _touched(spark, out_dir)
-    taken = base.select("_id").union(touched.select("_id")) if touched else base.select("_id")
-    return _with_ids(_latest(found.drop("v"), touched), taken, "action").select("field", "term", "_id", "tf", "dl")
+    columns = ["field", "term", "_id", "tf", "dl"]
+    epoch = V.versions(spark, f"{out_dir}/index")[-1]
+    found = V.read(spark, f"{out_dir}/index", [STORED, *V.whole(epoch)]).drop("v")
+    if epoch == STORED:
+        return found.select(columns)
+    changed = _changes(spark, f"{out_dir}/changes", epoch).select(*KEY, "since")
+    # A document has many postings, so it gets its id before they are joined.
+    taken = base.select("_id").union(changed.select("_id"))
+    changed = _with_ids(changed.withColumn("key", F.struct(*KEY)), taken, "action").select("key.*", "since", F.col("_id").alias("new_id"))
+    return _latest(found, changed).withColumn("_id", F.coalesce("new_id", "_id")).select(columns)

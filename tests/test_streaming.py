@@ -192,3 +192,21 @@ def test_the_postings_of_one_frequent_term_are_written_by_several_tasks(spark, t
     written = spark.read.parquet(f"{tmp_path}/index/v={S.STORED}")
     sizes = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 5_000
+
+
+def test_an_index_batch_reads_its_actions_once(spark, tmp_path, monkeypatch):
+    """The actions are made up: one comes twice, one has no id, and one removes a stored document."""
+    rows = [(1, "index", "a", doc("new name"), None), (1, "index", "a", doc("new name"), None), (2, "index", None, doc("x x"), None), (3, "delete", "b", None, None)]
+    actions(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/log")
+    base = base_df(spark, {i: dict(zip(["name", "age", "sex", "bio", "tags"], doc(i))) for i in "abc"})
+    read, open_stream = spark.sparkContext.accumulator(0), J.read_stream
+
+    @F.udf("long")
+    def counted(seq):
+        read.add(1)
+        return seq
+
+    monkeypatch.setattr(J, "read_stream", lambda *args: open_stream(*args).withColumn("seq", counted.asNondeterministic()("seq")))
+    found = J.index_stream(spark, f"{tmp_path}/log", base, f"{tmp_path}/out", ["name"]).select("term", "_id", "tf", "dl").collect()
+    assert_same_rows(found, [("new", "a", 1, 2), ("name", "a", 1, 2), ("x", "action-2-1", 2, 2), ("c", "c", 1, 1)])
+    assert read.value == len(rows)
