@@ -30,19 +30,18 @@ def version_history(base: DataFrame, actions: DataFrame, taken: DataFrame | None
     now = {f: F.when(written(f), doc[f]).otherwise(F.col(f"was_{f}")) for f in fields}
     lives = (op == "index") | ((op == "update") & F.col("alive"))
     differs = reduce(Column.__or__, (~F.col(f"was_{f}").eqNullSafe(value) for f, value in now.items()))
-    steps = R.states_before(base, valid, chunk_rows).filter((lives != F.col("alive")) | (lives & differs))
-    steps = materialize(steps.select("target", "chunk", "seq", "ts", lives.alias("lives"), *[v.alias(f) for f, v in now.items()]), "history-steps")
+    stored = F.col("seq") == R.BASE_SEQ
+    steps = R.states_before(base, valid, chunk_rows, stored=True).filter(stored | (lives != F.col("alive")) | (lives & differs))
+    steps = steps.select("target", "chunk", "seq", F.when(~stored, F.col("seq")).alias("from_seq"), "ts", lives.alias("lives"), *[v.alias(f) for f, v in now.items()])
+    within = F.expr("lead(from_seq) ignore nulls over (partition by target, chunk order by seq)")
+    steps = materialize(steps.withColumn("within", within).drop("seq"), "history-steps")
 
-    # The next step of a document is in the same chunk, or the first one of its next chunk with any.
-    chunks = steps.groupBy("target", "chunk").agg(F.min("seq").alias("first"))
-    chunks = chunks.withColumn("following", F.lead("first").over(Window.partitionBy("target").orderBy("chunk")))
-    within = F.lead("seq").over(Window.partitionBy("target", "chunk").orderBy("seq"))
-    made = steps.withColumn("within", within).join(chunks, ["target", "chunk"]).filter("lives").select(
-        F.col("target").alias("_id"), F.col("seq").alias("from_seq"), F.coalesce("within", "following").alias("to_seq"), F.col("ts").alias("from_ts"), *fields
+    # The next step of a busy document may be the first one of its next chunk with any.
+    chunks = steps.filter("chunk != 0").groupBy("target", "chunk").agg(F.min("from_seq").alias("first"))
+    chunks = chunks.select("target", "chunk", F.lead("first").over(Window.partitionBy("target").orderBy("chunk")).alias("following"))
+    return steps.filter("lives").join(F.broadcast(chunks), ["target", "chunk"], "left").select(
+        F.col("target").alias("_id"), "from_seq", F.coalesce("within", "following").alias("to_seq"), F.col("ts").alias("from_ts"), *fields
     )
-    first = chunks.groupBy(F.col("target").alias("_id")).agg(F.min("first").alias("to_seq"))
-    nothing = [F.lit(None).cast(made.schema[c].dataType).alias(c) for c in ("from_seq", "from_ts")]
-    return base.join(first, "_id", "left").select("_id", "to_seq", *nothing, *fields).unionByName(made).select(made.columns)
 
 
 def state_at(history: DataFrame, seq: int) -> DataFrame:

@@ -20,11 +20,12 @@ nothing, and the result does not depend on batching, arrival order or
 partitioning.
 
 The per-action outcome needs the state just before each action: a prefix
-scan. The log is cut into ranges of ``seq`` ("chunks"); each (id, chunk)
-is summarised by the same aggregation, a window over the few chunk summaries
-of an id gives each chunk's starting state, and a window inside each
-(id, chunk) finishes the scan. No task ever holds more than one chunk of one
-document's actions, however hot the document.
+scan. The stored document counts as an index action older than all others, so
+one window over the actions of an id does it. The actions of a busy document are
+cut into ranges of ``seq`` ("chunks"): each is summarised by the same
+aggregation, and a window over the few summaries gives the document with which
+a chunk starts. No task ever holds more than one chunk of one document's
+actions, however hot the document.
 """
 
 from __future__ import annotations
@@ -138,47 +139,52 @@ def final_state(base: DataFrame, actions: DataFrame, taken: DataFrame | None = N
     return apply_summaries(base, summaries, fields)
 
 
-def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def _busy(valid: DataFrame, chunk_rows: int) -> DataFrame:
+    """Documents with more actions than a tenth of a chunk, and the chunks (``lo, width``) of a log that has several.
+
+    There is at most one such document for each ``chunk_rows / 10`` actions.
+    """
+    each = valid.groupBy("target").agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    often = F.collect_list(F.when(F.col("n") > chunk_rows / 10, F.col("target")))
+    log = each.agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), often.alias("often")).filter(F.col("n") > chunk_rows)
+    width = F.ceil((F.col("hi") - F.col("lo") + 1) / F.ceil(F.col("n") / chunk_rows))
+    return log.select(F.explode("often").alias("target"), "lo", width.alias("width"))
+
+
+def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, stored: bool = False) -> DataFrame:
     """Every valid action (distinct ``seq``) with its ``chunk`` and its document as it was just before.
 
-    ``alive`` tells whether the document existed, ``was_<field>`` has its values (only where it did).
+    ``alive`` tells whether the document existed, ``was_<field>`` has its values (only where it did). Only the actions of
+    busy documents have a ``chunk`` other than 0. ``stored`` adds the stored documents, as index actions at ``BASE_SEQ``.
     """
     fields = doc_fields(base)
-    bounds = valid.agg(
-        F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).alias("b")
-    ).scalar()
-    n_chunks = F.greatest(F.lit(1), F.ceil(bounds["n"] / F.lit(chunk_rows)))
-    width = F.greatest(F.lit(1), F.ceil((bounds["hi"] - bounds["lo"] + F.lit(1)) / n_chunks))
-    valid = valid.withColumn("chunk", F.floor((F.col("seq") - bounds["lo"]) / width).cast("long"))
-    lat = valid.select("target", "chunk", *action_lattice(valid, fields))
-
-    stored = base.select(
-        F.col("_id").alias("target"),
-        F.lit(-1).cast("long").alias("chunk"),
-        base_reset(base, fields).alias("reset"),
-        *[F.lit(None).cast(lat.schema[f"set_{f}"].dataType).alias(f"set_{f}") for f in fields],
-    )
-    # A stored document is a summary already, so it moves once: to the summaries of its chunks.
-    chunk_sums = lat.groupBy("target", "chunk").agg(*merge_aggs(fields)).unionByName(stored)
+    own = ["target", "seq", "batch_id", "ts", "op", "doc", "set_fields"]
+    rows = valid.withColumn("doc", F.struct(*[F.col("doc")[f].alias(f) for f in fields])).select(own)
+
+    def as_action(documents: DataFrame, *keys: str) -> DataFrame:
+        given = {"seq": F.lit(BASE_SEQ), "op": F.lit("index"), "doc": F.struct(*fields)}
+        return documents.select(*keys, *[given.get(c, F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in own[1:]])
+
+    rows = rows.unionByName(as_action(base.withColumnRenamed("_id", "target"), "target"))
+    busy = F.broadcast(_busy(valid, chunk_rows))
+    place = F.when(F.col("seq") > BASE_SEQ, F.floor((F.col("seq") - F.col("lo")) / F.col("width")) + 1).otherwise(-1)
+    chunk = F.when(F.col("lo").isNull(), 0).otherwise(place).cast("long").alias("chunk")
+
+    sums = summarize(rows.join(busy, "target").select(*own, chunk), fields, ("target", "chunk"))
     prior = Window.partitionBy("target").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = chunk_sums.select(
-        "target",
-        "chunk",
-        F.max("reset").over(prior).alias("r0"),
-        *[F.max(f"set_{f}").over(prior).alias(f"s0_{f}") for f in fields],
-    ).filter(F.col("chunk") >= 0)
-
-    # The summaries repeat the values of ``doc``, so they are made again after the actions have moved.
-    x = valid.select("target", "chunk", "seq", "batch_id", "ts", "op", "doc", "set_fields").join(starts, ["target", "chunk"], "left")
-    x = x.select("*", *action_lattice(x, fields))
+    sums = sums.select("target", "chunk", *[F.max(c).over(prior).alias(c) for c in ("reset", *[f"set_{f}" for f in fields])])
+    starts = sums.filter("chunk > 0 and reset.alive").select("target", "chunk", *field_values(fields, F.col("reset"), {f: F.col(f"set_{f}") for f in fields}))
+    x = rows.join(busy, "target", "left").select(*own, chunk).unionByName(as_action(starts, "target", "chunk"))
+
+    # The summaries repeat the values of ``doc``, so they are made after the actions have moved.
+    x = x.repartition("target", "chunk").select("*", *action_lattice(x, fields))
     inner = Window.partitionBy("target", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_br", F.greatest(F.col("r0"), F.max("reset").over(inner)))
-    for f in fields:
-        x = x.withColumn(f"_bs_{f}", F.greatest(F.col(f"s0_{f}"), F.max(f"set_{f}").over(inner)))
-    before = field_values(fields, F.col("_br"), {f: F.col(f"_bs_{f}") for f in fields})
+    x = x.select(*own, "chunk", *[F.max(c).over(inner).alias(c) for c in ("reset", *[f"set_{f}" for f in fields])])
+    x = x.filter((F.col("seq") > BASE_SEQ) | (F.lit(stored) & (F.col("chunk") <= 0)))
+    before = field_values(fields, F.col("reset"), {f: F.col(f"set_{f}") for f in fields})
     return x.select(
         "target", "chunk", "seq", "batch_id", "ts", "op", "doc", F.coalesce("set_fields", F.array().cast("array<string>")).alias("set_fields"),
-        F.coalesce(F.col("_br.alive"), F.lit(False)).alias("alive"), *[value.alias(f"was_{f}") for f, value in zip(fields, before)],
+        F.coalesce(F.col("reset.alive"), F.lit(False)).alias("alive"), *[value.alias(f"was_{f}") for f, value in zip(fields, before)],
     )
 
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.operators import history as H
 from docloom.operators import replay as R
@@ -45,7 +46,7 @@ def versions(base, rows):
     yield from ((None, r[0], None, *(r[3] or doc())) for r in seen if r[1] == "index" and r[2] is None)
 
 
-@pytest.mark.parametrize("seed,chunk_rows", [(1, 1_000_000), (2, 7)])
+@pytest.mark.parametrize("seed,chunk_rows", [(1, 1_000_000), (2, 7), (6, 150)])
 def test_versions_equal_a_plain_replay(spark, seed, chunk_rows):
     rows = random_log(seed)
     base, log = base_df(spark, BASE), actions(spark, rows)
@@ -59,6 +60,25 @@ def test_versions_equal_a_plain_replay(spark, seed, chunk_rows):
     assert {r["_id"]: tuple(r[f] for f in FIELDS) for r in early} == {i: tuple(v.values()) for i, v in expected.items()}
 
 
+def test_the_scan_reads_actions_twice_and_keeps_stored_rows_that_share_an_id(spark):
+    """Once to find busy documents and once for the states; only busy documents need summaries. The rows are made up."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(seq):
+        read.add(1)
+        return seq
+
+    base = base_df(spark, BASE).union(base_df(spark, {"a": BASE["a"]}))
+    log = actions(spark, [(4, "update", "a", doc("n"), ["name"]), (7, "delete", "a", None, None), (9, "update", "b", None, ["age"])])
+    valid = log.withColumn("target", F.col("_id")).withColumn("seq", counted.asNondeterministic()("seq"))
+    found = R.states_before(base, valid).select("seq", "alive", "was_name", "was_age").collect()
+    assert_same_rows(found, [(4, True, "a", 1), (7, True, "n", 1), (9, True, "b", 1)])
+    assert read.value == 2 * 3
+    ends = H.version_history(base, log).select("_id", "from_seq", "to_seq").collect()
+    assert_same_rows(ends, [("a", None, 4), ("a", None, 4), ("a", 4, 7), ("b", None, 9), ("b", 9, None), ("c", None, None)])
+
+
 @pytest.mark.parametrize("seed", [3, 4, 5])
 def test_a_compacted_log_changes_any_collection_as_the_whole_log_does(spark, seed):
     rows = random_log(seed, 30 * seed)
