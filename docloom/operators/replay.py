bulk_replay_apply: drop copies and give ids in one pass, report invalid actions with the others

Symptom: bulk_replay_apply put the actions without copies together twice, once for those with an id and once for those without, and read all actions again to report the invalid ones.
Evidence: Over 1.15 million actions (0.08 GB) the stage that writes the prepared actions took in 2.3 million rows and 286 MB; the run read 11.3 million rows and 652 MB of shuffled data.
Fix: Generated ids now join the actions where copies are dropped, without a second pass. Invalid actions go through the same scan as valid ones, where they change nothing; those without an id are spread over the tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 720 s, shuffle 7.43 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 478 -> 268 MB; at 6 GB of input CPU 3078 -> 2452 s, shuffle 46.99 -> 31.09 GB, spill 0.00 -> 0.00 GB, read 23.28 -> 23.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 612 -> 369 MB; with hot keys, at 1 GB of input CPU 726 -> 643 s, shuffle 7.42 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.82 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 478 -> 268 MB.

@@ -54,12 +54,18 @@ def is_valid(op: Column, doc_id: Column) -> Column:
     return op.isin(*VALID_OPS) & (doc_id.isNotNull() | (op == "index"))
 
 
-def with_targets(actions: DataFrame, taken: DataFrame | None, kind: str = "action") -> DataFrame:
-    """Add ``valid`` and ``target`` (the ``_id``, or a generated id for an index without one)."""
+def with_targets(actions: DataFrame, taken: DataFrame | None, kind: str = "action", once: bool = False) -> DataFrame:
+    """Add ``valid`` and ``target`` (the ``_id``, or a generated id for an index without one).
+
+    ``once`` also leaves one row for each ``seq``.
+    """
     a = actions.withColumn("valid", is_valid(F.col("op"), F.col("_id")))
     needs = F.col("valid") & F.col("_id").isNull()
     idless = a.filter(needs)
     ids = assign_ids(idless, "seq", kind, taken, out_col="target")
+    if once:
+        # Copies of an action meet by ``seq``, so the ids can join there without moving the actions again.
+        return a.join(ids, "seq", "left").withColumn("target", F.coalesce("_id", "target")).dropDuplicates(["seq"])
     generated = idless.join(ids, "seq", "left")
     keyed = a.filter(~needs).withColumn("target", F.col("_id"))
     return keyed.unionByName(generated)
@@ -120,7 +126,7 @@ def apply_summaries(base: DataFrame, summaries: DataFrame, fields: list[str]) ->
 
 def prepare_actions(actions: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """One row per action (distinct ``seq``) with ``valid`` and ``target``, written once and read back."""
-    return materialize(with_targets(actions.dropDuplicates(["seq"]), taken), "replay-actions")
+    return materialize(with_targets(actions, taken, once=True), "replay-actions")
 
 
 def _known_ids(base: DataFrame, actions: DataFrame) -> DataFrame:
@@ -155,7 +161,8 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
     """Every valid action (distinct ``seq``) with its ``chunk`` and its document as it was just before.
 
     ``alive`` tells whether the document existed, ``was_<field>`` has its values (only where it did). Only the actions of
-    busy documents have a ``chunk`` other than 0. ``stored`` adds the stored documents, as index actions at ``BASE_SEQ``.
+    busy documents have a ``chunk`` other than 0. Invalid actions may be there too: they change nothing, and one without a
+    target has its ``seq`` as chunk, so that each stands alone. ``stored`` adds the stored documents, as index actions at ``BASE_SEQ``.
     """
     fields = doc_fields(base)
     own = ["target", "seq", "batch_id", "ts", "op", "doc", "set_fields"]
@@ -168,7 +175,7 @@ def states_before(base: DataFrame, valid: DataFrame, chunk_rows: int = DEFAULT_C
     rows = rows.unionByName(as_action(base.withColumnRenamed("_id", "target"), "target"))
     busy = F.broadcast(_busy(valid, chunk_rows))
     place = F.when(F.col("seq") > BASE_SEQ, F.floor((F.col("seq") - F.col("lo")) / F.col("width")) + 1).otherwise(-1)
-    chunk = F.when(F.col("lo").isNull(), 0).otherwise(place).cast("long").alias("chunk")
+    chunk = F.when(F.col("target").isNull(), F.col("seq")).when(F.col("lo").isNull(), 0).otherwise(place).cast("long").alias("chunk")
 
     sums = summarize(rows.join(busy, "target").select(*own, chunk), fields, ("target", "chunk"))
     prior = Window.partitionBy("target").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -210,23 +217,22 @@ def replay_report(
     and invalid.
     """
     fields = doc_fields(base)
-    # Deduplicated actions with their targets feed four branches below: computed once.
+    # Deduplicated actions with their targets are read several times below: computed once.
     a = actions if prepared else prepare_actions(actions, _known_ids(base, actions) if taken is None else taken)
     # The outcomes only depend on which values are equal, so long texts need not move.
     doc = F.struct(*[_comparable(F.col("doc")[f], base.schema[f].dataType).alias(f) for f in fields])
-    valid = a.filter("valid").withColumn("doc", F.when(F.col("doc").isNotNull(), doc))
-    x = states_before(base.select("_id", *[_comparable(F.col(f), base.schema[f].dataType).alias(f) for f in fields]), valid, chunk_rows)
+    known = a.filter("valid is not null").withColumn("doc", F.when(F.col("valid"), doc))
+    x = states_before(base.select("_id", *[_comparable(F.col(f), base.schema[f].dataType).alias(f) for f in fields]), known, chunk_rows)
     alive, sets = F.col("alive"), F.col("set_fields")
     changed = reduce(
         lambda acc, f: acc | (F.array_contains(sets, f) & ~F.col(f"was_{f}").eqNullSafe(F.col("doc")[f])), fields, F.lit(False)
     )
     op = F.col("op")
     result = (
-        F.when(op == "index", F.when(alive, "updated").otherwise("created"))
+        F.when(~is_valid(op, F.col("target")), "invalid")
+        .when(op == "index", F.when(alive, "updated").otherwise("created"))
         .when(op == "delete", F.when(alive, "deleted").otherwise("not_found"))
         .otherwise(F.when(~alive, "document_missing").when(changed, "updated").otherwise("noop"))
     )
-    done = x.select("seq", "batch_id", "ts", "op", F.col("target").alias("_id"), result.alias("result"))
-    bad = a.filter(~F.col("valid")).select("seq", "batch_id", "ts", "op", "_id", F.lit("invalid").alias("result"))
-    out = done.unionByName(bad)
+    out = x.select("seq", "batch_id", "ts", "op", F.col("target").alias("_id"), result.alias("result"))
     return out.withColumn("failed", F.col("result").isin("document_missing", "invalid"))

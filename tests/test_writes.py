@@ -215,3 +215,25 @@ def test_the_report_compares_long_texts_without_moving_them(spark, monkeypatch):
     report = R.replay_report(base_df(spark, {"a": dict(zip(FIELDS, doc(bio=long)))}), actions(spark, log)).collect()
     assert {r["seq"]: r["result"] for r in report} == {1: "noop", 2: "updated", 3: "created", 4: "noop"}
     assert all(r["size"] <= 32 for values in moved for r in values.select(F.octet_length("bio").alias("size")).collect())
+
+
+def test_copies_are_dropped_in_one_pass_that_also_gives_ids(spark, monkeypatch):
+    """The actions are made up: two come twice, and three have no id."""
+    log = [(1, "index", None, doc("a"), None), (1, "index", None, doc("a"), None), (2, "delete", None, None, None), (3, "index", "x", doc("b"), None), (3, "index", "x", doc("b"), None), (4, "Index", None, doc("c"), None)]
+    prepared = []
+    monkeypatch.setattr(R, "materialize", lambda df, job: prepared.append(df) or df)
+    found = R.prepare_actions(actions(spark, log), spark.createDataFrame([("action-1-1",), (None,)], "_id string"))
+    assert sorted((r["seq"], r["valid"], r["target"]) for r in found.collect()) == [(1, True, "action-1-2"), (2, False, None), (3, True, "x"), (4, False, None)]
+    assert prepared[0]._jdf.queryExecution().optimizedPlan().toString().count("first(doc") == 1
+
+
+def test_invalid_actions_without_an_id_are_reported_by_several_tasks(spark):
+    """The actions are made up. They have no document in common, so none of them waits for the others."""
+    log = actions(spark, [(seq, "delete", None, None, None) for seq in range(2_000)] + [(2_000, "Index", "a", doc("b"), None), (2_001, "delete", "a", None, None)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions stay apart
+    report = R.replay_report(base_df(spark, {"a": dict(zip(FIELDS, doc("a")))}), log).withColumn("task", F.spark_partition_id()).collect()
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {(r["_id"], r["result"]) for r in report if r["seq"] >= 2_000} == {("a", "invalid"), ("a", "deleted")}
+    invalid = [r["task"] for r in report if (r["_id"], r["result"], r["failed"]) == (None, "invalid", True)]
+    assert len(invalid) == 2_000 and max(invalid.count(task) for task in set(invalid)) < 500
